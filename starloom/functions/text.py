@@ -112,5 +112,5 @@ def common_prefix(a: Column, b: Column) -> Column:
     n = F.least(F.length(a), F.length(b))
     mismatches = F.filter(F.sequence(F.lit(1), n),
                           lambda i: F.substring(a, i, F.lit(1)) != F.substring(b, i, F.lit(1)))
-    stop = F.coalesce(F.element_at(mismatches, 1) - 1, n)
+    stop = F.coalesce(F.try_element_at(mismatches, F.lit(1)) - 1, n)
     return F.when(n > 0, F.substring(a, F.lit(1), stop)).otherwise(F.lit(""))

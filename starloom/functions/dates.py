@@ -20,7 +20,7 @@ def parse_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
 
 def try_parse_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Text date in ``fmt``; an unparsable value gives null."""
-    return F.try_to_date(F.trim(text), F.lit(fmt))
+    return F.try_to_date(F.trim(text), fmt)
 
 
 def date_key(col: Column) -> Column:

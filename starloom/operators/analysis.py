@@ -76,6 +76,7 @@ def crosstab(df: DataFrame, row: str, col: str, value_name: str = "count") -> Da
     counts = df.groupBy(row, col).agg(F.count(F.lit(1)).alias(value_name))
     rows = df.select(row).distinct()
     cols = df.select(col).distinct()
+    # Every pair is the requested result: the product of two distinct value sets.
     grid = rows.crossJoin(cols)
     return (grid.join(counts, [grid[row].eqNullSafe(counts[row]), grid[col].eqNullSafe(counts[col])], "left")
             .select(grid[row], grid[col], F.coalesce(counts[value_name], F.lit(0)).alias(value_name)))
@@ -117,33 +118,36 @@ def slice_rows(df: DataFrame, order: list, start: int, stop: int, position: str
     return page.withColumn(position, (F.row_number().over(Window.orderBy(*order)) - 1 + start).cast("long"))
 
 
-def with_table_stat(df: DataFrame, col: str, stat: str, name: str) -> DataFrame:
-    """Attach a whole-table statistic of ``col`` (min, max, mean) to every row."""
+def table_stat(df: DataFrame, col: str, stat: str):
+    """A whole-table statistic of ``col`` (min, max, mean) as a Python scalar.
+
+    The aggregate runs distributed (partial, then final); only the single
+    resulting value reaches the driver, like a scalar subquery.
+    """
     fn = {"min": F.min, "max": F.max, "mean": F.avg}[stat]
-    one = df.agg(fn(col).alias(name))
-    # A single-row aggregate: broadcasting it is bounded by construction.
-    return df.crossJoin(F.broadcast(one))
+    return df.agg(fn(col).alias("v")).first()["v"]
 
 
 def fill_statistic(df: DataFrame, col: str, stat: str, out: str) -> DataFrame:
     """``col`` with missing values replaced by its min or mean over known values."""
-    return (with_table_stat(df, col, stat, "_stat")
-            .withColumn(out, F.coalesce(F.col(col), F.col("_stat"))).drop("_stat"))
+    value = table_stat(df, col, stat)
+    return df.withColumn(out, F.coalesce(F.col(col), F.lit(value).cast(df.schema[col].dataType)))
 
 
 def adjust_by_mean(df: DataFrame, col: str, factor: float) -> DataFrame:
     """``col + mean(col) * factor``, with the mean taken before the change."""
-    return (with_table_stat(df, col, "mean", "_mean")
-            .withColumn(col, F.col(col) + F.col("_mean") * F.lit(factor)).drop("_mean"))
+    mean = table_stat(df, col, "mean")
+    if mean is None:
+        return df
+    return df.withColumn(col, F.col(col) + F.lit(mean * factor))
 
 
 def flag_extremes(df: DataFrame, col: str, out: str = "extreme") -> DataFrame:
     """Rows holding the column's maximum or minimum (ties kept); max wins."""
-    bounds = df.agg(F.max(col).alias("_max"), F.min(col).alias("_min"))
-    return (df.crossJoin(F.broadcast(bounds))
-            .filter((F.col(col) == F.col("_max")) | (F.col(col) == F.col("_min")))
-            .withColumn(out, F.when(F.col(col) == F.col("_max"), "max").otherwise("min"))
-            .drop("_max", "_min"))
+    bounds = df.agg(F.max(col).alias("hi"), F.min(col).alias("lo")).first()
+    hi, lo = F.lit(bounds["hi"]), F.lit(bounds["lo"])
+    return (df.filter((F.col(col) == hi) | (F.col(col) == lo))
+            .withColumn(out, F.when(F.col(col) == hi, "max").otherwise("min")))
 
 
 def map_values(col: Column, mapping: dict) -> Column:
@@ -185,3 +189,31 @@ def transpose_long(df: DataFrame, row_index: str, columns: list[str]) -> DataFra
                                 for j, c in enumerate(columns)]))
     return df.select(F.col(row_index).alias("i"), cells.alias("c")).select(
         F.col("c.j").cast("int").alias("j"), "i", "c.value")
+
+
+def update_where(df: DataFrame, predicate: Column, values: dict) -> DataFrame:
+    """Set columns to new values on rows matching ``predicate`` only."""
+    return df.withColumns({c: F.when(predicate, v if isinstance(v, Column) else F.lit(v)).otherwise(F.col(c))
+                           for c, v in values.items()})
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """The first row of each key in ``order``.
+
+    Spark plans the rank-1 filter as a window group limit, so each task
+    keeps one row per key while it sorts. For keys that can hold a large
+    share of all rows, prefer the chained aggregations the warehouse loaders
+    use.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def apply_values(df: DataFrame, cols: list[str], fn, return_type: str = "double") -> DataFrame:
+    """Apply a user's vectorized function (pandas Series -> Series) to columns.
+
+    Runs as an Arrow-batched pandas UDF; prefer built-in expressions when
+    the function can be written with them.
+    """
+    udf = F.pandas_udf(fn, return_type)
+    return df.withColumns({c: udf(F.col(c)) for c in cols})

@@ -104,10 +104,9 @@ def store_type_channel_combinations(spark: SparkSession, data_dir: str) -> DataF
     """Every offline store type paired with each channel, concatenated."""
     types = feed(spark, data_dir, "offline").select("store_type").filter(
         F.col("store_type").isNotNull()).distinct()
-    channels = spark.createDataFrame([("offline",), ("online",)], "channel string")
-    # Two literal rows: the product is bounded by the number of store types.
-    return types.crossJoin(F.broadcast(channels)).select(
-        F.concat("store_type", "channel").alias("combo"))
+    channels = F.explode(F.array(F.lit("offline"), F.lit("online")))
+    return (types.select("store_type", channels.alias("channel"))
+            .select(F.concat("store_type", "channel").alias("combo")))
 
 
 STORE_TYPE_CHANNEL_COMBINATIONS_SQL = """

@@ -99,10 +99,9 @@ def sales_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy("emp_id")
               .agg(F.coalesce(F.sum("saleamount"), F.lit(0.0)).alias("total_sales")))
     named = totals.join(emp.select("emp_id", "emp_first_name", "emp_last_name"), "emp_id")
-    avg = named.agg(F.avg("total_sales").alias("_avg"))
-    return (named.crossJoin(F.broadcast(avg))
-            .select("emp_id", "emp_first_name", "emp_last_name", "total_sales",
-                    (F.col("total_sales") < F.col("_avg")).alias("below_average")))
+    avg = A.table_stat(named, "total_sales", "mean")
+    return named.select("emp_id", "emp_first_name", "emp_last_name", "total_sales",
+                        (F.col("total_sales") < F.lit(avg)).alias("below_average"))
 
 
 SALES_PER_EMPLOYEE_SQL = """

@@ -220,10 +220,10 @@ def item_price_history(spark: SparkSession, data_dir: str, item_src_id: str | No
 def reconcile_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows of both feeds against rows in the core sales fact."""
     wh, _ = batchwise_warehouse(spark, data_dir, with_mart=False)
-    staged = reduce(DataFrame.unionByName, [wh.staged(n).select(F.lit(1).alias("x")) for n in FEEDS])
-    s = staged.agg(F.count(F.lit(1)).alias("staged_rows"))
-    c = wh.core_sales().agg(F.count(F.lit(1)).alias("core_rows"))
-    return s.crossJoin(c).withColumn("difference", F.col("staged_rows") - F.col("core_rows"))
+    staged = sum(wh.staged(n).count() for n in FEEDS)
+    core = wh.core_sales().count()
+    return spark.createDataFrame([(staged, core, staged - core)],
+                                 "staged_rows bigint, core_rows bigint, difference bigint")
 
 
 def reconcile_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,10 +240,9 @@ def reconcile_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         if entity == "items":
             core = core.filter(F.col("ta_is_active") == "Y")
             mart = mart.filter(F.col("ta_is_active") == "Y")
-        parts.append(core.agg(F.count(F.lit(1)).alias("core_count"))
-                     .crossJoin(mart.agg(F.count(F.lit(1)).alias("mart_count")))
-                     .select(F.lit(name).alias("entity"), "core_count", "mart_count"))
-    return reduce(DataFrame.unionByName, parts).withColumn("difference", F.col("core_count") - F.col("mart_count"))
+        parts.append((name, core.count(), mart.count()))
+    return spark.createDataFrame([(n, c, m, c - m) for n, c, m in parts],
+                                 "entity string, core_count bigint, mart_count bigint, difference bigint")
 
 
 def reconcile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,12 +314,11 @@ def reconcile_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         for entity, (src, loaded) in keys.items():
             distinct = src.filter(F.col("k").isNotNull()).distinct()
             hit = distinct.join(loaded.distinct(), "k", "left_semi")
-            parts.append(distinct.agg(F.count(F.lit(1)).alias("source_count"))
-                         .crossJoin(hit.agg(F.count(F.lit(1)).alias("loaded_count")))
-                         .select(F.lit(name).alias("source"), F.lit(entity).alias("entity"),
-                                 "source_count", "loaded_count"))
-    return reduce(DataFrame.unionByName, parts).withColumn(
-        "difference", F.col("source_count") - F.col("loaded_count"))
+            flagged = distinct.join(hit.withColumn("_hit", F.lit(1)), "k", "left")
+            counts = flagged.agg(F.count(F.lit(1)).alias("s"), F.count("_hit").alias("l")).first()
+            parts.append((name, entity, counts["s"], counts["l"], counts["s"] - counts["l"]))
+    return spark.createDataFrame(parts, "source string, entity string, source_count bigint, "
+                                        "loaded_count bigint, difference bigint")
 
 
 # --- reports from staged rows ----------------------------------------------------

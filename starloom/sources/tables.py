@@ -25,3 +25,12 @@ def with_storage_position(df: DataFrame) -> DataFrame:
 def inline_table(spark: SparkSession, rows: list, schema) -> DataFrame:
     """A small literal table (lookup lists, unknown members)."""
     return spark.createDataFrame(rows, schema)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header and column types inferred from the data.
+
+    Inference reads the file once more; for recurring loads give a schema
+    (see :mod:`starloom.sources.feeds`).
+    """
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)

@@ -236,7 +236,7 @@ def load_promotions(existing: DataFrame, rows: DataFrame) -> DataFrame:
     r = rows.select("src_rank", "src_sys", "src_ent", "file_date", "batch", *LOAD,
                     F.trim("promo_id").alias("promo_src_id"), parse_date(F.col("date")).alias("_d"),
                     F.trim("promo_name").alias("promo_name"),
-                    F.trim("discount_pct").cast("int").alias("discount_pct"))
+                    F.trim("discount_pct").try_cast("int").alias("discount_pct"))
     r = r.filter(F.col("promo_src_id").isNotNull())
     per = _representative(r, ["promo_src_id"], ["promo_name", "discount_pct"])
     cand = _first_load(per, ["promo_src_id"], ["src_sys", "src_ent", "promo_name", "discount_pct"])
@@ -360,7 +360,8 @@ def load_items(existing: DataFrame, rows: DataFrame, categories: DataFrame,
     open version's start (already applied) change nothing.
 
     Returns (new versions, versions to close with their end date and the
-    load batch that closes them).
+    load batch that closes them). A new version that a later batch of the
+    same run closes carries that batch in ``closed_by``.
     """
     spec_cols = [c for c in ALL_COLUMNS if c != "date"]
     r = rows.select("src_sys", "src_ent", *LOAD, F.trim("item_id").alias("item_src_id"),
@@ -417,7 +418,8 @@ def load_items(existing: DataFrame, rows: DataFrame, categories: DataFrame,
         "item_id", "item_src_id", "item_name", "pack", "bottle_volume_ml", "state_bottle_retail",
         "state_bottle_cost", "category_id", "vendor_id", F.col("load_as_of").alias("ta_start_dt"), "ta_end_dt",
         F.when(F.col("_next").isNull(), "Y").otherwise("N").alias("ta_is_active"),
-        F.col("load_as_of").alias("ta_insert_dt"), "ta_source_system", "ta_source_entity", *LOAD)
+        F.col("load_as_of").alias("ta_insert_dt"), "ta_source_system", "ta_source_entity", *LOAD,
+        F.col("_next.load_batch").alias("closed_by"))
     return new, closes
 
 

@@ -45,11 +45,12 @@ class Warehouse:
         """Stage delivered rows of each feed; log and return rows added per batch."""
         counts = []
         for name, rows in feeds.items():
-            added = stage_feed(self.store, rows, FEEDS[name])
-            counts.append(added.select(F.lit(name).alias("feed"), "batch", "as_of", "rows"))
-        out = reduce(DataFrame.unionByName, counts)
-        self.store.append("staging_log", out.withColumn("log_ts", F.current_timestamp()))
-        return out
+            added = stage_feed(self.store, rows, FEEDS[name]).select(
+                F.lit(name).alias("feed"), "batch", "as_of", "rows")
+            # One log folder per feed: the two feeds may stage concurrently.
+            self.store.append(f"staging_log/{name}", added.withColumn("log_ts", F.current_timestamp()))
+            counts.append(added)
+        return reduce(DataFrame.unionByName, counts)
 
     def staged(self, name: str) -> DataFrame | None:
         return self.store.read_appended(f"staging/{name}")
@@ -153,7 +154,9 @@ class Warehouse:
             table = C.apply_item_closes(existing, closes).unionByName(
                 new.select(*[f.name for f in C.SCHEMAS["items"].fields]))
             t["items"] = self._write_dim("items", table)
-            return (new.select("load_batch").unionByName(closes.select("load_batch"))
+            # Inserted versions count for their batch; a close counts for the batch that closed it.
+            closed_in_run = new.filter(F.col("closed_by").isNotNull()).select(F.col("closed_by").alias("load_batch"))
+            return (new.select("load_batch").unionByName(closes.select("load_batch")).unionByName(closed_in_run)
                     .groupBy("load_batch").agg(F.count(F.lit(1)).alias("n")))
         if step == "stores":
             km_old = self.keymap()
@@ -186,8 +189,9 @@ class Warehouse:
         if not ran:
             return self.spark.createDataFrame(
                 [], "log_id bigint, log_ts timestamp, batch string, step string, rows_affected bigint, outcome string")
-        step_df = self.spark.createDataFrame([(i, s) for i, s in enumerate(steps) if s in ran], "step_no int, step string")
-        grid = batches.crossJoin(F.broadcast(step_df))
+        ran_steps = F.array(*[F.struct(F.lit(i).alias("step_no"), F.lit(s).alias("step"))
+                              for i, s in enumerate(steps) if s in ran])
+        grid = batches.withColumn("_s", F.explode(ran_steps)).select("batch", "as_of", "_s.step_no", "_s.step")
         parts = [c.select(F.col("load_batch").alias("batch"), F.lit(s).alias("step"), F.col("n"))
                  for s, c in counts.items()]
         n = reduce(DataFrame.unionByName, parts) if parts else None

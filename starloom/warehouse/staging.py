@@ -19,8 +19,7 @@ nothing, because its seven-value keys are all staged already.
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,20 +56,35 @@ def new_staged_rows(staged: DataFrame | None, feed_rows: DataFrame, spec: FeedSp
             .drop("_first"))
 
 
+ROWS_PER_FILE = 2_000_000
+
+
 def stage_feed(store, feed_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Append the incoming batches' new rows to ``staging/<feed>``.
 
     Returns rows added per incoming batch (``batch``, ``as_of``, ``rows``)
-    for the load log. The append is one write job, so a failed run adds
-    nothing and a rerun stages exactly what is missing. Each run tags its
-    rows with a run id, which is how the count finds them.
+    for the load log. The new rows are computed once (kept in memory,
+    spilling to disk), counted per batch, and written in one append job,
+    so a failed run adds nothing and a rerun stages exactly what is
+    missing. Each batch folder gets about one file per ``ROWS_PER_FILE``
+    rows: a batch's rows spread over that many tasks by a hash of their key.
     """
     name = f"staging/{spec.name}"
-    run_id = uuid.uuid4().hex
-    new = new_staged_rows(store.read_appended(name), feed_rows, spec).withColumn("load_id", F.lit(run_id))
-    store.append(name, new, partition_by=["batch"])
-    counts = (store.read_appended(name).filter(F.col("load_id") == run_id)
-              .groupBy("batch").agg(F.count(F.lit(1)).alias("rows")))
+    spark = feed_rows.sparkSession
+    new = new_staged_rows(store.read_appended(name), feed_rows, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per incoming batch: small by construction.
+    counts = [(r["batch"], r["rows"]) for r in
+              new.groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).collect()]
+    if counts:
+        sizes = [(b, max(1, -(-n // ROWS_PER_FILE))) for b, n in counts]
+        files = spark.createDataFrame(sizes, "batch string, _files int")
+        total = sum(f for _, f in sizes)
+        laid_out = (new.join(F.broadcast(files), "batch")
+                    .withColumn("_salt", F.pmod(F.xxhash64("stage_key"), F.col("_files")))
+                    .repartition(total, "batch", "_salt").drop("_files", "_salt"))
+        store.append(name, laid_out, partition_by=["batch"])
+    new.unpersist()
+    added = spark.createDataFrame(counts, "batch string, rows long")
     incoming = feed_rows.select(F.col("feed_file").alias("batch")).distinct()
-    return incoming.join(counts, "batch", "left").select(
-        "batch", file_date(F.col("batch")).alias("as_of"), F.coalesce("rows", F.lit(0)).alias("rows"))
+    return incoming.join(added, "batch", "left").select(
+        "batch", file_date(F.col("batch")).alias("as_of"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))

@@ -10,6 +10,7 @@ make the counts and the local numbers disagree.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +23,25 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
 
 
+# Up to this many rows are numbered by one ordered window in a single task.
+SMALL_INPUT_ROWS = 200_000
+
+
 def with_ordinal(df: DataFrame, order: list, name: str = "ordinal",
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Add a zero-based position in the order given by ``order``.
 
     ``order`` must be a total order (no two rows equal on it) for the result
-    to be deterministic.
+    to be deterministic. Inputs of at most ``small_rows`` rows (counted
+    first) are numbered by one window in a single task: a window over a
+    total order gives the same numbers if a lost task is recomputed. Larger
+    inputs take the range-partitioned path below.
     """
+    if small_rows:
+        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+        if stored.count() <= small_rows:
+            return stored.withColumn(name, F.row_number().over(Window.orderBy(*order)) - 1)
+        df = stored
     n = _partitions(df, partitions)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())

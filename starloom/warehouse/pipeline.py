@@ -41,11 +41,14 @@ class Warehouse:
         self.store = TableStore(spark, root)
 
     # -- staging -------------------------------------------------------------
-    def stage(self, feeds: dict[str, DataFrame]) -> DataFrame:
-        """Stage delivered rows of each feed; log and return rows added per batch."""
+    def stage(self, feeds: dict[str, DataFrame], single_batch: bool = False) -> DataFrame:
+        """Stage delivered rows of each feed; log and return rows added per batch.
+
+        ``single_batch`` promises each feed's rows come from one file.
+        """
         counts = []
         for name, rows in feeds.items():
-            added = stage_feed(self.store, rows, FEEDS[name]).select(
+            added = stage_feed(self.store, rows, FEEDS[name], single_batch).select(
                 F.lit(name).alias("feed"), "batch", "as_of", "rows")
             # One log folder per feed: the two feeds may stage concurrently.
             self.store.append(f"staging_log/{name}", added.withColumn("log_ts", F.current_timestamp()))
@@ -124,11 +127,15 @@ class Warehouse:
     def _core_step(self, step: str, rows: DataFrame, t: dict) -> DataFrame:
         """Run one core step; return rows inserted plus updated per load batch."""
         def insert(entity, new):
-            new = new.persist()
-            table = self.core_table(entity).unionByName(new.select(*[f.name for f in C.SCHEMAS[entity].fields]))
-            t[entity] = self._write_dim(entity, table)
-            n = new.groupBy("load_batch").agg(F.count(F.lit(1)).alias("n"))
-            return n
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+            n = new.groupBy("load_batch").agg(F.count(F.lit(1)).alias("n")).collect()
+            # A table with nothing new keeps its current version.
+            if n or self.store.read(f"core/{entity}") is None:
+                table = self.core_table(entity).unionByName(new.select(*[f.name for f in C.SCHEMAS[entity].fields]))
+                t[entity] = self._write_dim(entity, table)
+            new.unpersist()
+            # One row per load batch of this run.
+            return self.spark.createDataFrame([(r["load_batch"], r["n"]) for r in n], "load_batch string, n long")
 
         if step == "dates":
             return insert("dates", C.load_dates(self.core_table("dates"), rows))
@@ -241,7 +248,8 @@ class Warehouse:
         updated, inserted = updated.persist(), inserted.persist()
         n = updated.filter("_chg").count() + inserted.count()
         cols = [f.name for f in M.SCHEMAS[entity].fields]
-        self.store.write(f"mart/{entity}", updated.select(*cols).unionByName(inserted.select(*cols)))
+        if n or self.store.read(f"mart/{entity}") is None:
+            self.store.write(f"mart/{entity}", updated.select(*cols).unionByName(inserted.select(*cols)))
         updated.unpersist()
         inserted.unpersist()
         return n
@@ -252,7 +260,8 @@ class Warehouse:
             existing = self.mart_table("calendar")
             new = M.load_calendar(existing, self.spark, start, end).persist()
             n = new.count()
-            self.store.write("mart/calendar", existing.unionByName(new))
+            if n or self.store.read("mart/calendar") is None:
+                self.store.write("mart/calendar", existing.unionByName(new))
             new.unpersist()
             return n
         if step == "vendors":

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.sources.feeds import STAGE_KEY, FeedSpec, file_date
 
@@ -39,12 +40,20 @@ def prepare_batch_rows(feed_rows: DataFrame, spec: FeedSpec) -> DataFrame:
             .withColumn("row_key", digest(spec.names)))
 
 
-def new_staged_rows(staged: DataFrame | None, feed_rows: DataFrame, spec: FeedSpec) -> DataFrame:
+def new_staged_rows(staged: DataFrame | None, feed_rows: DataFrame, spec: FeedSpec,
+                    single_batch: bool = False) -> DataFrame:
     """Rows of the incoming batches that staging appends.
 
     ``staged`` is the current staging table (or ``None`` when empty).
+    ``single_batch`` promises that all incoming rows come from one file (as
+    in a one-file stream micro-batch), which makes the first-batch rule moot.
     """
     rows = prepare_batch_rows(feed_rows, spec)
+    if single_batch:
+        rows = rows.dropDuplicates(["row_key", "batch"])
+        if staged is not None:
+            rows = rows.join(staged.select("stage_key"), "stage_key", "left_anti")
+        return rows
     # One hash partitioning on the seven-value digest serves the duplicate
     # removal, the anti join and the first-batch window alike.
     rows = rows.repartition("stage_key").dropDuplicates(["stage_key", "row_key", "batch"])
@@ -59,7 +68,14 @@ def new_staged_rows(staged: DataFrame | None, feed_rows: DataFrame, spec: FeedSp
 ROWS_PER_FILE = 2_000_000
 
 
-def stage_feed(store, feed_rows: DataFrame, spec: FeedSpec) -> DataFrame:
+def staging_schema(spec: FeedSpec) -> T.StructType:
+    """Stored columns of a staging table (``batch`` is the partition folder)."""
+    return T.StructType(spec.schema.fields + [
+        T.StructField("as_of", T.DateType()), T.StructField("stage_key", T.BinaryType()),
+        T.StructField("row_key", T.BinaryType()), T.StructField("batch", T.StringType())])
+
+
+def stage_feed(store, feed_rows: DataFrame, spec: FeedSpec, single_batch: bool = False) -> DataFrame:
     """Append the incoming batches' new rows to ``staging/<feed>``.
 
     Returns rows added per incoming batch (``batch``, ``as_of``, ``rows``)
@@ -71,7 +87,8 @@ def stage_feed(store, feed_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """
     name = f"staging/{spec.name}"
     spark = feed_rows.sparkSession
-    new = new_staged_rows(store.read_appended(name), feed_rows, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = store.read_appended(name, staging_schema(spec))
+    new = new_staged_rows(staged, feed_rows, spec, single_batch).persist(StorageLevel.MEMORY_AND_DISK)
     # One row per incoming batch: small by construction.
     counts = [(r["batch"], r["rows"]) for r in
               new.groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).collect()]
@@ -79,9 +96,13 @@ def stage_feed(store, feed_rows: DataFrame, spec: FeedSpec) -> DataFrame:
         sizes = [(b, max(1, -(-n // ROWS_PER_FILE))) for b, n in counts]
         files = spark.createDataFrame(sizes, "batch string, _files int")
         total = sum(f for _, f in sizes)
-        laid_out = (new.join(F.broadcast(files), "batch")
-                    .withColumn("_salt", F.pmod(F.xxhash64("stage_key"), F.col("_files")))
-                    .repartition(total, "batch", "_salt").drop("_files", "_salt"))
+        if len(sizes) == 1:
+            laid_out = new.repartition(total)
+        else:
+            # One row per batch: bounded by the number of files in this call.
+            laid_out = (new.join(F.broadcast(files), "batch")
+                        .withColumn("_salt", F.pmod(F.xxhash64("stage_key"), F.col("_files")))
+                        .repartition(total, "batch", "_salt").drop("_files", "_salt"))
         store.append(name, laid_out, partition_by=["batch"])
     new.unpersist()
     added = spark.createDataFrame(counts, "batch string, rows long")

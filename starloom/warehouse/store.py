@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6})$")
@@ -73,12 +74,17 @@ class TableStore:
         return self.spark.read.parquet(target)
 
     # -- append-only and partitioned tables
-    def read_appended(self, name: str) -> DataFrame | None:
-        if not self._exists(f"{self.path(name)}/_SUCCESS") and not self._children(self.path(name)):
+    def read_appended(self, name: str, schema=None) -> DataFrame | None:
+        """An append-only table, or ``None`` if nothing was written yet.
+
+        A known ``schema`` spares reading file footers to infer it.
+        """
+        if not self._children(self.path(name)):
             return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
-            return self.spark.read.parquet(self.path(name))
-        except Exception:
+            return reader.parquet(self.path(name))
+        except AnalysisException:
             return None
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:

@@ -16,9 +16,10 @@ def test_ordinal_matches_sorted_position_for_any_partitioning(spark):
     df = spark.createDataFrame(rows, "g string, i long, x double")
     expected = {i: pos for pos, (g, i, _) in enumerate(sorted(rows, key=lambda r: (r[0], r[1])))}
     for parts in (1, 3, 7):
-        got = {r.i: r.ordinal for r in with_ordinal(df.repartition(parts), [F.col("g"), F.col("i")],
-                                                    partitions=parts).collect()}
-        assert got == expected
+        for small_rows in (0, 10_000):  # range-partitioned path, then the single-window path
+            got = {r.i: r.ordinal for r in with_ordinal(df.repartition(parts), [F.col("g"), F.col("i")],
+                                                        partitions=parts, small_rows=small_rows).collect()}
+            assert got == expected
 
 
 def test_assign_keys_continue_above_existing(spark):

@@ -53,17 +53,85 @@ def group_stats(df: DataFrame, keys: list[str], measures: list[str],
     max of each measure per group, as one row per (group, measure).
 
     The measures are unpivoted first, so one grouped aggregation handles all
-    of them; ``percentile`` is exact (linear interpolation), unlike the
-    approximate ``summary``.
+    of them. Percentiles are exact (linear interpolation, unlike the
+    approximate ``summary``) and come from :func:`exact_percentiles`, which
+    never holds a group's values in one task.
     """
     long = df.select(*keys, *[F.col(m).cast("double").alias(m) for m in measures]) \
         .unpivot(keys, measures, "measure", "value")
-    aggs = [F.count("value").alias("count"), F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"), F.min("value").alias("min")]
+    stats = long.groupBy(*keys, "measure").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    names = [_percentile_name(p) for p in percentiles]
+    if percentiles:
+        pct = exact_percentiles(long, keys + ["measure"], "value", percentiles)
+        # Both sides hold one row per (group, measure).
+        cond = reduce(lambda a, b: a & b, [stats[k].eqNullSafe(pct[k]) for k in keys + ["measure"]])
+        stats = stats.join(pct, cond, "left").select(stats["*"], *[pct[n] for n in names])
+    return stats.select(*keys, "measure", "count", "mean", "std", "min", *names, "max")
+
+
+def _percentile_name(p: float) -> str:
+    return f"p{int(round(p * 100))}"
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, percentiles: tuple,
+                      partitions: int | None = None) -> DataFrame:
+    """Exact percentiles of ``value`` per group, interpolated linearly between
+    the two nearest ranks (as SQL ``percentile_cont`` and pandas ``quantile``).
+
+    Spark's exact ``percentile`` aggregate keeps every value of a group in
+    one task. Here equal values are counted first (map-side combined), the
+    distinct (group, value) rows are range partitioned in order, and each
+    row learns the span of ranks it covers from a running count inside its
+    partition plus the counts of all earlier partitions. Joined to its
+    group's start and size (one row per group, so adaptive execution may
+    broadcast that side or split a hot group), a row can tell which
+    percentile ranks it holds; a final map-side combined aggregation picks
+    them up. Nulls are ignored. Returns the keys and one ``p<NN>`` column
+    per percentile; groups without values are absent.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    order = [F.col(k) for k in keys] + [F.col("_v")]
+    counted = (df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ranged = counted.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+    running = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                    Window.currentRow)
+    # Written once, so the range boundaries and running counts cannot change
+    # between the steps below when a lost executor's work is recomputed.
+    ranged = ranged.withColumn("_run", F.sum("_c").over(running)).checkpoint(eager=True)
+    totals = ranged.groupBy("_pid").agg(F.sum("_c").alias("_t"))
+    offsets = totals.select("_pid", F.coalesce(
+        F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_off"))
+    # One row per range partition: bounded by the partition count.
+    spans = (ranged.join(F.broadcast(offsets), "_pid")
+             .select(*keys, "_v", "_c", (F.col("_off") + F.col("_run") - F.col("_c")).alias("_start")))
+    sizes = spans.groupBy(*keys).agg(F.min("_start").alias("_g0"), F.sum("_c").alias("_n"))
+    sizes = sizes.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_g0", "_n")
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    joined = spans.join(sizes, cond)
+    rank = F.col("_start") - F.col("_g0")
+
+    def holds(r: Column) -> Column:
+        return (rank <= r) & (r < rank + F.col("_c"))
+
+    picks = []
+    for p in percentiles:
+        h = F.lit(float(p)) * (F.col("_n") - 1)
+        name = _percentile_name(p)
+        picks.append(F.max(F.when(holds(F.floor(h)), F.col("_v"))).alias(f"{name}_lo"))
+        picks.append(F.max(F.when(holds(F.ceil(h)), F.col("_v"))).alias(f"{name}_hi"))
+    found = joined.groupBy(*keys).agg(F.max("_n").alias("_n"), *picks)
+    out = []
     for p in percentiles:
-        aggs.append(F.percentile(F.col("value"), F.lit(p)).alias(f"p{int(round(p * 100))}"))
-    aggs.append(F.max("value").alias("max"))
-    return long.groupBy(*keys, "measure").agg(*aggs)
+        name = _percentile_name(p)
+        h = F.lit(float(p)) * (F.col("_n") - 1)
+        lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
+        out.append(F.when(hi == lo, lo).otherwise(lo + (h - F.floor(h)) * (hi - lo)).alias(name))
+    return found.select(*keys, *out)
 
 
 def crosstab(df: DataFrame, row: str, col: str, value_name: str = "count") -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import functions as F
 
+from starloom.operators import analysis as A
 from starloom.operators import sequences as S
 from starloom.operators.ordinal import assign_keys, dense_ids, with_ordinal
 
@@ -92,3 +94,37 @@ def test_pair_to_target_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "g string, pos long, v long")
     got = {r.g: (r.first_pos, r.second_pos) for r in S.pair_to_target(df, "g", "pos", "v", 6).collect()}
     assert got == expected
+
+
+def _interpolated(values, p):
+    """Percentile by linear interpolation between the nearest ranks."""
+    v = sorted(values)
+    h = p * (len(v) - 1)
+    lo, hi = math.floor(h), math.ceil(h)
+    return v[lo] + (h - lo) * (v[hi] - v[lo])
+
+
+def test_exact_percentiles_match_sorted_ranks_with_a_hot_group(spark):
+    rnd = random.Random(11)
+    rows = [("hot", float(rnd.randint(0, 40))) for _ in range(900)]          # many repeats
+    rows += [("cold", rnd.random() * 100) for _ in range(37)]
+    rows += [("one", 5.0), (None, 2.0), (None, 4.0), ("empty", None), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    ps = (0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0)
+    for parts in (1, 4, 9):   # the hot group spans several range partitions
+        got = {r.g: r for r in A.exact_percentiles(df.repartition(3), ["g"], "x", ps, partitions=parts).collect()}
+        assert "empty" not in got
+        for g in ("hot", "cold", "one", None):
+            vals = [x for k, x in rows if k == g and x is not None]
+            for p in ps:
+                name = f"p{int(round(p * 100))}"
+                assert math.isclose(got[g][name], _interpolated(vals, p), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_group_stats_keeps_columns_and_counts_without_percentiles(spark):
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("a", 3.0, None), ("b", None, 5.0)], "g string, x double, y double")
+    got = {(r.g, r.measure): r for r in A.group_stats(df, ["g"], ["x", "y"]).collect()}
+    assert A.group_stats(df, ["g"], ["x"], percentiles=()).columns == ["g", "measure", "count", "mean", "std",
+                                                                       "min", "max"]
+    assert got[("a", "x")].p50 == 2.0 and got[("a", "x")]["count"] == 2
+    assert got[("b", "x")]["count"] == 0 and got[("b", "x")].p50 is None

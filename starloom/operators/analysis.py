@@ -75,8 +75,13 @@ def _percentile_name(p: float) -> str:
     return f"p{int(round(p * 100))}"
 
 
+# Up to this many distinct values per group, Spark's exact ``percentile``
+# (whose buffer holds one entry per distinct value) runs on the value counts.
+SMALL_GROUP_VALUES = 100_000
+
+
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, percentiles: tuple,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, small_values: int = SMALL_GROUP_VALUES) -> DataFrame:
     """Exact percentiles of ``value`` per group, interpolated linearly between
     the two nearest ranks (as SQL ``percentile_cont`` and pandas ``quantile``).
 
@@ -90,12 +95,22 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, percentiles: t
     percentile ranks it holds; a final map-side combined aggregation picks
     them up. Nulls are ignored. Returns the keys and one ``p<NN>`` column
     per percentile; groups without values are absent.
+
+    When no group has more than ``small_values`` distinct values (checked
+    first), the built-in aggregate runs on the (value, count) rows instead:
+    its buffer is then bounded by that number.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     order = [F.col(k) for k in keys] + [F.col("_v")]
     counted = (df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
                .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    if small_values:
+        widest = counted.groupBy(*keys).count().agg(F.max("count")).first()[0]
+        if (widest or 0) <= small_values:
+            return counted.groupBy(*keys).agg(*[
+                F.percentile(F.col("_v"), F.lit(float(p)), F.col("_c")).alias(_percentile_name(p))
+                for p in percentiles])
     ranged = counted.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
     running = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                     Window.currentRow)

@@ -111,8 +111,11 @@ def test_exact_percentiles_match_sorted_ranks_with_a_hot_group(spark):
     rows += [("one", 5.0), (None, 2.0), (None, 4.0), ("empty", None), ("hot", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     ps = (0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0)
-    for parts in (1, 4, 9):   # the hot group spans several range partitions
-        got = {r.g: r for r in A.exact_percentiles(df.repartition(3), ["g"], "x", ps, partitions=parts).collect()}
+    # The rank-span path with the hot group spread over several range
+    # partitions, then the built-in aggregate over value counts.
+    for parts, small in ((1, 0), (4, 0), (9, 0), (4, 1000)):
+        got = {r.g: r for r in A.exact_percentiles(df.repartition(3), ["g"], "x", ps, partitions=parts,
+                                                   small_values=small).collect()}
         assert "empty" not in got
         for g in ("hot", "cold", "one", None):
             vals = [x for k, x in rows if k == g and x is not None]

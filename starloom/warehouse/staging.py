@@ -12,9 +12,10 @@ Rules, per feed:
 
 Loading many batches at once gives the same table as loading them one by
 one: a row stages exactly when its batch is the first, among staged and
-incoming batches, to hold its seven values. That is one shuffle on a digest
-of the seven values, not a loop over batches. Loading a batch again adds
-nothing, because its seven-value keys are all staged already.
+incoming batches, to hold its seven values. That is a duplicate removal
+(combined map-side) and one shuffle on a digest of the seven values, not a
+loop over batches. Loading a batch again adds nothing, because its
+seven-value keys are all staged already.
 """
 
 from __future__ import annotations
@@ -54,9 +55,11 @@ def new_staged_rows(staged: DataFrame | None, feed_rows: DataFrame, spec: FeedSp
         if staged is not None:
             rows = rows.join(staged.select("stage_key"), "stage_key", "left_anti")
         return rows
-    # One hash partitioning on the seven-value digest serves the duplicate
-    # removal, the anti join and the first-batch window alike.
-    rows = rows.repartition("stage_key").dropDuplicates(["stage_key", "row_key", "batch"])
+    # Copies of a row collapse map-side first: a group of copies may be a
+    # large share of a delivery, and no task should receive all of them.
+    # Then one hash partitioning on the seven-value digest serves the anti
+    # join and the first-batch window.
+    rows = rows.dropDuplicates(["stage_key", "row_key", "batch"]).repartition("stage_key")
     if staged is not None:
         rows = rows.join(staged.select("stage_key").distinct(), "stage_key", "left_anti")
     first = F.min(F.struct("as_of", "batch")).over(Window.partitionBy("stage_key"))

@@ -149,6 +149,13 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, percentiles: t
     return found.select(*keys, *out)
 
 
+def pivot_table(df: DataFrame, index: list[str], values: list[str], agg: str = "mean") -> DataFrame:
+    """One row per index value with ``agg`` of each value column (named
+    ``<agg>_<column>``); nulls are skipped, as in the pandas pivot table."""
+    fn = {"mean": F.avg, "sum": F.sum, "min": F.min, "max": F.max, "count": F.count}[agg]
+    return df.groupBy(*index).agg(*[fn(c).alias(f"{agg}_{c}") for c in values])
+
+
 def crosstab(df: DataFrame, row: str, col: str, value_name: str = "count") -> DataFrame:
     """Counts for every (row value, column value) pair, 0 for absent pairs.
 

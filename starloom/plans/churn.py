@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.operators import analysis as A
 from starloom.operators.ordinal import with_ordinal
@@ -186,3 +187,48 @@ def random_usage_columns(spark: SparkSession, data_dir: str, seed: int = 7) -> D
     u2 = hashed_uniform(seed, "n2", key)
     normal = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
     return subs.withColumn("uniform", hashed_uniform(seed, "u", key)).withColumn("normal", normal)
+
+
+CALL_MEASURES = ["total_day_calls", "total_eve_calls", "total_night_calls"]
+
+
+def calls_by_area_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean day, evening and night calls per area code (a pivot table with
+    one index and several measures)."""
+    return A.pivot_table(_subs(spark, data_dir), ["area_code"], CALL_MEASURES, "mean")
+
+
+CALLS_BY_AREA_CODE_SQL = """
+SELECT area_code, avg(total_day_calls) AS mean_total_day_calls, avg(total_eve_calls) AS mean_total_eve_calls,
+       avg(total_night_calls) AS mean_total_night_calls
+FROM subscribers GROUP BY area_code
+"""
+
+
+def numeric_columns(df: DataFrame, skip: tuple = ()) -> list[str]:
+    return [f.name for f in df.schema.fields
+            if isinstance(f.dataType, T.NumericType) and f.name not in skip]
+
+
+def subscriber_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of every numeric
+    subscriber column (the id excluded), one row per column."""
+    subs = _subs(spark, data_dir)
+    return A.group_stats(subs, [], numeric_columns(subs, ("subscriber_id",)))
+
+
+def _summary_sql(columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS measure, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+        f"min({c})::DOUBLE AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+        f"quantile_cont({c}, 0.75) AS p75, max({c})::DOUBLE AS max FROM subscribers" for c in columns)
+
+
+# The numeric columns of the subscribers table, in table order.
+SUBSCRIBER_NUMERIC_COLUMNS = [
+    "account_length", "area_code", "number_vmail_messages",
+    "total_day_minutes", "total_day_calls", "total_day_charge",
+    "total_eve_minutes", "total_eve_calls", "total_eve_charge",
+    "total_night_minutes", "total_night_calls", "total_night_charge",
+    "total_intl_minutes", "total_intl_calls", "total_intl_charge", "customer_service_calls"]
+SUBSCRIBER_COLUMN_SUMMARY_SQL = _summary_sql(SUBSCRIBER_NUMERIC_COLUMNS)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import parse_date
 from starloom.functions.text import UNKNOWN_TEXT, parse_amount, street_name, strict_int
 from starloom.operators.analysis import top_k
+from starloom.operators.quality import check_references, check_unique
 from starloom.session import new_work_dir
 from starloom.sources.feeds import FEEDS, file_date
 from starloom.sources.tables import read_table
@@ -405,3 +406,79 @@ SELECT * FROM (
         FROM {_STAGED_BOTH} GROUP BY 1))
 WHERE rank <= 20
 """
+
+
+# --- integrity of the loaded layers -----------------------------------------
+
+# (table, key columns) that must identify one row.
+UNIQUE_KEYS = [
+    ("core.dates", ["date_id"]), ("core.dates", ["date_dt"]), ("core.counties", ["county_id"]),
+    ("core.cities", ["city_id"]), ("core.streets", ["street_id"]), ("core.addresses", ["address_id"]),
+    ("core.stores", ["store_id"]), ("core.vendors", ["vendor_id"]), ("core.categories", ["category_id"]),
+    ("core.promotions", ["promo_id"]), ("core.items", ["item_id"]),
+    ("core.items", ["ta_source_system", "item_src_id", "ta_start_dt"]),
+    ("core.keymap", ["source_system", "store_src_id"]),
+    ("mart.calendar", ["date_id"]), ("mart.vendors", ["vendor_surr_id"]),
+    ("mart.promotions", ["promo_surr_id"]), ("mart.stores", ["store_surr_id"]),
+    ("mart.items", ["item_surr_id"]), ("mart.fact", list(M.FACT_KEY)),
+]
+# (child table, child column, parent table, parent column).
+REFERENCES = [
+    ("core.cities", "county_id", "core.counties", "county_id"),
+    ("core.addresses", "street_id", "core.streets", "street_id"),
+    ("core.addresses", "city_id", "core.cities", "city_id"),
+    ("core.stores", "address_id", "core.addresses", "address_id"),
+    ("core.items", "category_id", "core.categories", "category_id"),
+    ("core.items", "vendor_id", "core.vendors", "vendor_id"),
+    ("core.sales", "date_id", "core.dates", "date_id"),
+    ("core.sales", "store_id", "core.stores", "store_id"),
+    ("core.sales", "item_id", "core.items", "item_id"),
+    ("core.sales", "promo_id", "core.promotions", "promo_id"),
+    ("mart.fact", "date_id", "mart.calendar", "date_id"),
+    ("mart.fact", "store_surr_id", "mart.stores", "store_surr_id"),
+    ("mart.fact", "vendor_surr_id", "mart.vendors", "vendor_surr_id"),
+    ("mart.fact", "item_surr_id", "mart.items", "item_surr_id"),
+    ("mart.fact", "promo_surr_id", "mart.promotions", "promo_surr_id"),
+]
+
+
+def _layer_table(wh: Warehouse, name: str) -> DataFrame:
+    layer, entity = name.split(".")
+    if name == "core.sales":
+        return wh.core_sales()
+    if name == "core.keymap":
+        return wh.keymap()
+    if name == "mart.fact":
+        return wh.mart_fact()
+    return wh.core_table(entity) if layer == "core" else wh.mart_table(entity)
+
+
+def integrity_checks(wh: Warehouse) -> DataFrame:
+    """Key and reference violations of a loaded warehouse, one row per check.
+
+    ``unique`` counts key values held by more than one row; ``reference``
+    counts child rows whose (non-null) key has no parent row. Every check is
+    a grouped count or an anti join followed by a one-row count, and all of
+    them run as one job.
+    """
+    spark = wh.spark
+    parts = []
+    for table, keys in UNIQUE_KEYS:
+        dup = check_unique(_layer_table(wh, table), keys)
+        parts.append(dup.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(table).alias("table_name"), F.lit("unique").alias("check_name"),
+            F.lit(",".join(keys)).alias("columns"), F.lit(None).cast("string").alias("parent_table"),
+            "violations"))
+    for child, ccol, parent, pcol in REFERENCES:
+        orphans = check_references(_layer_table(wh, child).select(ccol), _layer_table(wh, parent), ccol, pcol)
+        parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(child).alias("table_name"), F.lit("reference").alias("check_name"),
+            F.lit(ccol).alias("columns"), F.lit(parent).alias("parent_table"), "violations"))
+    return reduce(DataFrame.unionByName, parts).withColumn("violations", F.col("violations").cast("long"))
+
+
+def warehouse_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique keys and references of the core and mart tables after the
+    batch-by-batch load of both feeds; every count should be 0."""
+    wh, _ = batchwise_warehouse(spark, data_dir)
+    return integrity_checks(wh)

@@ -24,7 +24,8 @@ JOBS = {
     "flag_house_values": houses, "house_page": houses,
     "churn_rate_by_state": churn, "churn_rate_by_plan": churn, "churn_by_service_calls": churn,
     "churn_usage_stats": churn, "subscriber_total_charge": churn, "top_subscribers_by_day_minutes": churn,
-    "usage_math_columns": churn, "usage_matrix_transpose": churn,
+    "usage_math_columns": churn, "usage_matrix_transpose": churn, "calls_by_area_code": churn,
+    "subscriber_column_summary": churn,
     "trainee_scores": trainees, "trainee_action_sequence": trainees, "trainee_first_repeated_action": trainees,
 }
 

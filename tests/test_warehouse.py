@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.plans.sales_warehouse import REFERENCES, UNIQUE_KEYS, integrity_checks
 from starloom.sources.feeds import OFFLINE, ONLINE
 from starloom.warehouse.pipeline import StepFailed, Warehouse
 from starloom.warehouse.staging import new_staged_rows
@@ -170,3 +172,19 @@ def test_failed_step_logs_and_rerun_finishes(spark, tmp_path):
     wh.load_core()
     assert wh.core_sales().count() == 5
     assert wh.core_table("dates").filter(F.col("date_id") > 0).count() == 4
+
+
+def test_integrity_checks_pass_on_a_load_and_find_planted_faults(loaded):
+    wh, *_ = loaded
+    clean = {(r.table_name, r.check_name, r.columns): r.violations for r in integrity_checks(wh).collect()}
+    assert len(clean) == len(UNIQUE_KEYS) + len(REFERENCES) and set(clean.values()) == {0}
+
+    # Faults made up for the test: one vendor row twice, one sale naming a missing store.
+    bad = copy.copy(wh)
+    bad.core_table = lambda e: (wh.core_table(e).unionByName(wh.core_table(e).filter("vendor_id > 0").limit(1))
+                                if e == "vendors" else wh.core_table(e))
+    bad.core_sales = lambda: wh.core_sales().unionByName(
+        wh.core_sales().limit(1).withColumn("store_id", F.lit(987654).cast("long")))
+    got = {(r.table_name, r.check_name, r.columns): r.violations for r in integrity_checks(bad).collect()}
+    faults = {k: v for k, v in got.items() if v}
+    assert faults == {("core.vendors", "unique", "vendor_id"): 1, ("core.sales", "reference", "store_id"): 1}

@@ -99,7 +99,10 @@ def stage_feed(store, feed_rows: DataFrame, spec: FeedSpec, single_batch: bool =
         sizes = [(b, max(1, -(-n // ROWS_PER_FILE))) for b, n in counts]
         files = spark.createDataFrame(sizes, "batch string, _files int")
         total = sum(f for _, f in sizes)
-        if len(sizes) == 1:
+        if total == 1:
+            # One file's worth of new rows: merge the cached partitions, no shuffle.
+            laid_out = new.coalesce(1)
+        elif len(sizes) == 1:
             laid_out = new.repartition(total)
         else:
             # One row per batch: bounded by the number of files in this call.
@@ -108,6 +111,11 @@ def stage_feed(store, feed_rows: DataFrame, spec: FeedSpec, single_batch: bool =
                         .repartition(total, "batch", "_salt").drop("_files", "_salt"))
         store.append(name, laid_out, partition_by=["batch"])
     new.unpersist()
+    if single_batch:
+        # One file: its name comes with its count, or from one row if it added nothing.
+        names = [b for b, _ in counts] or [r[0] for r in feed_rows.select("feed_file").limit(1).collect()]
+        log = spark.createDataFrame([(b, dict(counts).get(b, 0)) for b in names], "batch string, rows long")
+        return log.select("batch", file_date(F.col("batch")).alias("as_of"), "rows")
     added = spark.createDataFrame(counts, "batch string, rows long")
     incoming = feed_rows.select(F.col("feed_file").alias("batch")).distinct()
     return incoming.join(added, "batch", "left").select(

@@ -131,3 +131,16 @@ def test_group_stats_keeps_columns_and_counts_without_percentiles(spark):
                                                                        "min", "max"]
     assert got[("a", "x")].p50 == 2.0 and got[("a", "x")]["count"] == 2
     assert got[("b", "x")]["count"] == 0 and got[("b", "x")].p50 is None
+
+
+def test_exact_percentiles_with_two_keys_and_null_parts(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b", None]), rnd.choice([1, 2, None]), float(rnd.randint(-5, 5))) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g string, h int, x double")
+    for small in (0, 1000):
+        got = {(r.g, r.h): r.p50 for r in A.exact_percentiles(df, ["g", "h"], "x", (0.5,), partitions=5,
+                                                              small_values=small).collect()}
+        groups = {(g, h) for g, h, _ in rows}
+        assert set(got) == groups
+        for g, h in groups:
+            assert got[(g, h)] == _interpolated([x for gg, hh, x in rows if (gg, hh) == (g, h)], 0.5)

@@ -118,9 +118,8 @@ class Warehouse:
             raise StepFailed(f"core load stopped at step {failed}: {err}") from err
         log = self._log("core/log", batches, counts, None)
         if pending:
-            done = reduce(DataFrame.unionByName, [df.select(F.lit(n).alias("source"), "batch").distinct()
-                                                  for n, df in pending.items()])
-            self.store.append("core/batches", done)
+            # The load rows project every pending staged row and are still cached.
+            self.store.append("core/batches", rows.select("source", "batch").distinct())
         rows.unpersist()
         return log
 

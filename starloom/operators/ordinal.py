@@ -34,8 +34,9 @@ def with_ordinal(df: DataFrame, order: list, name: str = "ordinal",
     ``order`` must be a total order (no two rows equal on it) for the result
     to be deterministic. Inputs of at most ``small_rows`` rows (counted
     first) are numbered by one window in a single task: a window over a
-    total order gives the same numbers if a lost task is recomputed. Larger
-    inputs take the range-partitioned path below.
+    total order gives the same numbers if a lost task is recomputed; the
+    counted rows stay cached for the result (at most ``small_rows`` of
+    them). Larger inputs take the range-partitioned path below.
     """
     if small_rows:
         stored = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -48,6 +49,9 @@ def with_ordinal(df: DataFrame, order: list, name: str = "ordinal",
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)))
     ranged = ranged.checkpoint(eager=True)
+    if small_rows:
+        # The checkpoint holds the rows now.
+        df.unpersist()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -162,8 +162,12 @@ class Warehouse:
             t["items"] = self._write_dim("items", table)
             # Inserted versions count for their batch; a close counts for the batch that closed it.
             closed_in_run = new.filter(F.col("closed_by").isNotNull()).select(F.col("closed_by").alias("load_batch"))
-            return (new.select("load_batch").unionByName(closes.select("load_batch")).unionByName(closed_in_run)
-                    .groupBy("load_batch").agg(F.count(F.lit(1)).alias("n")))
+            # One row per load batch of this run.
+            n = (new.select("load_batch").unionByName(closes.select("load_batch")).unionByName(closed_in_run)
+                 .groupBy("load_batch").agg(F.count(F.lit(1)).alias("n")).collect())
+            new.unpersist()
+            closes.unpersist()
+            return self.spark.createDataFrame([(r["load_batch"], r["n"]) for r in n], "load_batch string, n long")
         if step == "stores":
             km_old = self.keymap()
             km_new = C.update_keymap(km_old, rows).persist()
@@ -171,6 +175,7 @@ class Warehouse:
             if km_old is not None:
                 km = km_old.select(*C.KEYMAP_COLUMNS).unionByName(km)
             self.store.write("core/keymap", km)
+            km_new.unpersist()
             return insert("stores", C.load_stores(self.core_table("stores"), rows, self.keymap(),
                                                   self.core_table("addresses")))
         if step == "sales":

@@ -34,14 +34,15 @@ def with_ordinal(df: DataFrame, order: list, name: str = "ordinal",
     ``order`` must be a total order (no two rows equal on it) for the result
     to be deterministic. Inputs of at most ``small_rows`` rows (counted
     first) are numbered by one window in a single task: a window over a
-    total order gives the same numbers if a lost task is recomputed; the
-    counted rows stay cached for the result (at most ``small_rows`` of
-    them). Larger inputs take the range-partitioned path below.
+    total order gives the same numbers if a lost task is recomputed (the
+    small input is computed again rather than kept cached). Larger inputs
+    take the range-partitioned path below.
     """
     if small_rows:
         stored = df.persist(StorageLevel.MEMORY_AND_DISK)
         if stored.count() <= small_rows:
-            return stored.withColumn(name, F.row_number().over(Window.orderBy(*order)) - 1)
+            stored.unpersist()
+            return df.withColumn(name, F.row_number().over(Window.orderBy(*order)) - 1)
         df = stored
     n = _partitions(df, partitions)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from starloom.operators import analysis as A
@@ -24,6 +25,15 @@ def test_ordinal_matches_sorted_position_for_any_partitioning(spark):
             assert got == expected
 
 
+def test_ordinal_leaves_its_input_uncached(spark):
+    for small_rows in (1, 10_000):  # range-partitioned path, then the single-window path
+        df = spark.createDataFrame([(i,) for i in range(50)], "i long")
+        got = [r.ordinal for r in with_ordinal(df, [F.col("i")], partitions=3,
+                                               small_rows=small_rows).orderBy("i").collect()]
+        assert got == list(range(50))
+        assert df.storageLevel == StorageLevel(False, False, False, False, 1)
+
+
 def test_assign_keys_continue_above_existing(spark):
     existing = spark.createDataFrame([(1,), (7,), (-1,)], "k long")
     new = spark.createDataFrame([("b",), ("a",)], "name string")

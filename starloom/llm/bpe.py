@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from dataclasses import dataclass
 from itertools import chain, islice
 
@@ -357,3 +358,37 @@ def slices(texts: list[str | None], most_chars: int = 2_000_000):
             start, size = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+class RankEncoder:
+    """Token ids of whole texts by the tiktoken library, about twice as fast as ``TextEncoder``.
+
+    It needs ids in the order of the merges. Where the tokenizer marks the ends
+    of words, each word gets a space after it, and a space stands for the mark.
+    """
+
+    def __init__(self, tables: BpeTables):
+        import tiktoken
+
+        own = np.flatnonzero(tables.stable)
+        if len(own) + len(tables.special) < len(tables.names) or (np.diff(tables.made[own]) < 0).any():
+            raise ValueError("this tokenizer's ids do not follow its merges")
+        self.pieces = Pieces(tables)
+        ranks = {tables.names[t].replace(END, " ").encode("latin-1"): int(t) for t in own}
+        self.spaced = tables.word_ends
+        self.library = tiktoken.Encoding("own", pat_str="[^ ]+ " if self.spaced else self.pieces.pattern.pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def _words(self, text: str) -> str:
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
+        return " ".join([*self.pieces.pattern.findall(text.lower()), ""])
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts after each other, and the number for each; null counts as empty."""
+        rows = []
+        for text in texts:
+            if text and self.pieces.odd.search(text):
+                rows.append(np.array(self.pieces.library.encode(text, add_special_tokens=False).ids, np.uint32))
+            else:
+                rows.append(self.library.encode_to_numpy(self._words(text or "") if self.spaced else text or "", disallowed_special=()))
+        return np.concatenate([np.zeros(0, np.uint32), *rows]), np.fromiter(map(len, rows), np.int64, len(rows))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from starloom.llm.bpe import BpeTables, TextEncoder, slices
+from starloom.llm.bpe import BpeTables, RankEncoder, slices
 
 
 class OpenSequences:
@@ -65,7 +65,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: i
     tables = BpeTables.from_file(tokenizer_file)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(tables)
+        encoder = RankEncoder(tables)
         sequences = OpenSequences(capacity, most_open, TaskContext.get().partitionId() << 40)
         for batch in batches:
             texts, doc_ids, rows = batch["text"].tolist(), batch["doc_id"].tolist(), []

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.bpe import BpeTables, TextEncoder, slices
+from starloom.llm.bpe import BpeTables, RankEncoder, slices
 
 _BLOCK = 512
 SHARD = "shard long, n_tokens long, doc_ids binary, lengths binary, planes array<binary>, ones binary"
@@ -129,7 +129,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
             "planes": [[p.tobytes() for p in matrix.planes]], "ones": [matrix.ones.tobytes()]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, parts, size = TextEncoder(tables), ([], [], []), 0
+        encoder, parts, size = RankEncoder(tables), ([], [], []), 0
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts, doc_ids = batch["text"].tolist(), batch["doc_id"].to_numpy()

@@ -77,8 +77,8 @@ def text_counts(text: Column) -> Column:
 
 def rule_votes(counts: str = "counts") -> dict[str, Column]:
     """Each rule's vote from the counts: 1 for good, 0 for bad, -1 to abstain."""
-    c = lambda name: F.col(f"{counts}.{name}").cast("double")
-    share = lambda a, b: c(a) / F.greatest(b, F.lit(1.0))
+    c = lambda name: F.col(f"{counts}.{name}").cast("double")
+    share = lambda a, b: c(a) / F.greatest(b, F.lit(1.0))
 
     def vote(value: Column, good: float, bad: float, applies: Column | None = None) -> Column:
         said = F.when(value <= good, 1).when(value >= bad, 0).otherwise(-1)

@@ -120,6 +120,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["found"], strict=True):
+                if found is None:
+                    continue
                 data = text.encode()
                 at = np.array([f["at"] for f in found], np.int64)
                 yield pd.DataFrame({
@@ -142,7 +144,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("anchor").orderBy("doc_id", "at")
     shared = places.select("*", F.lag("at").over(in_order).alias("last"), F.lead("at").over(in_order).alias("next")).filter("last is not null or next is not null")
     found = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("found"))
-    around = documents.select("doc_id", "text").join(found, "doc_id").mapInPandas(surround, "anchor long, doc_id long, at long, before binary, after binary")
+    # An outer join, like the one in cut_repeats, so that both read one shuffle of the texts.
+    joined = documents.select("doc_id", "text").join(found, "doc_id", "left").withColumn("text", F.when(F.col("found").isNotNull(), F.col("text")))
+    around = joined.mapInPandas(surround, "anchor long, doc_id long, at long, before binary, after binary")
     return map_groups(around, ["anchor"], compare, "doc_id long, start long, end long", order=("doc_id", "at"))
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 SIZES = (4, 6)
 #: Texts of each label that the classifier is fitted on at most, and their greatest length.
-MOST_EXAMPLES = 4000
-MOST_CHARS = 20_000
+MOST_EXAMPLES = 2000
+MOST_CHARS = 10_000
 #: An n-gram is kept if so many toxic texts hold it, and their share exceeds that of clean texts by so many standard errors.
 _LEAST_TEXTS, _STANDS_OUT = 5, 5.5
 #: The n-grams that stand out most are kept, at most so many.

@@ -31,12 +31,16 @@ BEFORE = PASSAGE - ANCHOR
 _PLACE = np.uint64((1 << 24) - 1)
 
 
-def anchors(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all passages of some texts: the number of the text, the anchor's place in it, and its hash."""
+def anchors(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all passages of some texts: the number of the text, the anchor's place in it, and its hash.
+
+    Then how many bytes before and after that place the passages with this anchor take up.
+    """
     sizes = np.array([len(p) for p in parts], np.int64)
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(parts), np.uint8)
-    places, hashes = [], []
+    found = [np.zeros((0, 3), np.int64)]
+    hashes = [np.zeros(0, np.uint64)]
     # Spans overlap by a passage; within one, a place fits into 24 bits.
     for start in range(0, max(len(data) - PASSAGE + 1, 0), 1 << 21):
         span = data[start : start + (1 << 21) + PASSAGE - 1]
@@ -54,13 +58,17 @@ def anchors(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first = np.arange(start, start + n)
         text = np.searchsorted(ends, first, side="right")
         inside = first + PASSAGE <= ends[np.minimum(text, len(ends) - 1)]
-        found = np.unique((least[inside] & _PLACE).astype(np.int64))
-        places.append(found + start)
-        hashes.append(own[found])
-    at, own = (np.concatenate(places), np.concatenate(hashes)) if places else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-    at, once = np.unique(at, return_index=True)
+        place = np.where(inside, (least & _PLACE).astype(np.int64), -1)
+        # Passages with the same anchor start at consecutive places.
+        starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+        last = np.append(starts[1:], n) - 1
+        own_places = place[starts]
+        kept = own_places >= 0
+        found.append(np.stack([own_places, own_places - starts, last + PASSAGE - own_places], 1)[kept] + [start, 0, 0])
+        hashes.append(own[own_places[kept]])
+    at, before, after = np.concatenate(found).T
     text = np.searchsorted(ends, at, side="right")
-    return text, at - (ends - sizes)[text], own[once].astype(np.int64)
+    return text, at - (ends - sizes)[text], np.concatenate(hashes).astype(np.int64), before, after
 
 
 def _shared(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -114,19 +122,19 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         for batch in batches:
             texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
             for a, b in slices(texts):
-                text, at, own = anchors([t.encode() for t in texts[a:b]])
-                yield pd.DataFrame({"anchor": own, "doc_id": ids[a:b][text], "at": at})
+                text, at, own, before, after = anchors([t.encode() for t in texts[a:b]])
+                # One number for the place and both reaches keeps this large shuffle small.
+                yield pd.DataFrame({"anchor": own, "doc_id": ids[a:b][text], "at": at << 16 | before << 8 | after})
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["found"], strict=True):
-                if found is None:
-                    continue
-                data = text.encode()
-                at = np.array([f["at"] for f in found], np.int64)
-                yield pd.DataFrame({
-                    "anchor": [f["anchor"] for f in found], "doc_id": doc_id, "at": at,
-                    "before": [data[max(i - BEFORE, 0) : i] for i in at], "after": [data[i : i + PASSAGE] for i in at]})
+            for doc_id, text, own, at in zip(batch["doc_id"], batch["text"], batch["anchor"], batch["at"], strict=True):
+                if at is not None:
+                    data, places = text.encode(), (at >> 16).tolist()
+                    yield pd.DataFrame({
+                        "anchor": own, "doc_id": doc_id, "at": places,
+                        "before": [data[i - n : i] for i, n in zip(places, (at >> 8 & 255).tolist(), strict=True)],
+                        "after": [data[i : i + n] for i, n in zip(places, (at & 255).tolist(), strict=True)]})
 
     def compare(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
         group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
@@ -145,7 +153,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     shared = places.select("*", F.lag("at").over(in_order).alias("last"), F.lead("at").over(in_order).alias("next")).filter("last is not null or next is not null")
     found = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("found"))
     # An outer join, like the one in cut_repeats, so that both read one shuffle of the texts.
-    joined = documents.select("doc_id", "text").join(found, "doc_id", "left").withColumn("text", F.when(F.col("found").isNotNull(), F.col("text")))
+    joined = documents.select("doc_id", "text").join(found, "doc_id", "left").select(
+        "doc_id", F.when(F.col("found").isNotNull(), F.col("text")).alias("text"), "found.anchor", "found.at")
     around = joined.mapInPandas(surround, "anchor long, doc_id long, at long, before binary, after binary")
     return map_groups(around, ["anchor"], compare, "doc_id long, start long, end long", order=("doc_id", "at"))
 

@@ -10,7 +10,6 @@ make the counts and the local numbers disagree.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,36 +22,19 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
 
 
-# Up to this many rows are numbered by one ordered window in a single task.
-SMALL_INPUT_ROWS = 200_000
-
-
 def with_ordinal(df: DataFrame, order: list, name: str = "ordinal",
-                 partitions: int | None = None, small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Add a zero-based position in the order given by ``order``.
 
     ``order`` must be a total order (no two rows equal on it) for the result
-    to be deterministic. Inputs of at most ``small_rows`` rows (counted
-    first) are numbered by one window in a single task: a window over a
-    total order gives the same numbers if a lost task is recomputed (the
-    small input is computed again rather than kept cached). Larger inputs
-    take the range-partitioned path below.
+    to be deterministic. The position is a long.
     """
-    if small_rows:
-        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if stored.count() <= small_rows:
-            stored.unpersist()
-            return df.withColumn(name, F.row_number().over(Window.orderBy(*order)) - 1)
-        df = stored
     n = _partitions(df, partitions)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)))
     ranged = ranged.checkpoint(eager=True)
-    if small_rows:
-        # The checkpoint holds the rows now.
-        df.unpersist()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -60,7 +42,7 @@ def with_ordinal(df: DataFrame, order: list, name: str = "ordinal",
         .alias("_offset"))
     # One row per partition: bounded by the partition count, safe to broadcast.
     return (ranged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
+            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_offset"))
 
 

@@ -49,7 +49,9 @@ def last_file_date(feeds: dict[str, DataFrame]) -> dt.date:
 
 
 def _cache_key(spark, data_dir, kind):
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind)
+    """Names a built warehouse by its input files, so a new delivery is never missed."""
+    files = tuple(sorted(f for df in read_feeds(spark, data_dir).values() for f in df.inputFiles()))
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, files)
 
 
 def batchwise_warehouse(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -99,6 +99,12 @@ def read_feed_table(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame
     return df.select(*spec.names, "feed_file")
 
 
+# How feed files are written: a header, quotes doubled inside quoted values.
+# A line with the wrong number of fields fails the read, whichever columns are selected.
+CSV_OPTIONS = {"header": "true", "enforceSchema": "true", "mode": "FAILFAST", "escape": '"', "multiLine": "false",
+               "columnPruning": "false"}
+
+
 def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     """Read weekly CSV files with the fixed all-text schema.
 
@@ -106,10 +112,7 @@ def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame
     a line with the wrong number of fields fails the read. The batch name is
     the file's own name, or the ``feed_file=`` folder the file sits in.
     """
-    df = (spark.read.schema(spec.schema)
-          .option("header", True).option("enforceSchema", True)
-          .option("mode", "FAILFAST").option("escape", '"').option("multiLine", False)
-          .csv(path))
+    df = spark.read.schema(spec.schema).options(**CSV_OPTIONS).csv(path)
     return df.withColumn("feed_file", batch_name_from_path(F.col("_metadata.file_path")))
 
 

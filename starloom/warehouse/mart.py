@@ -234,8 +234,8 @@ def fact_rows(sales: DataFrame, dates: DataFrame, core_items: DataFrame, mart_it
                  F.coalesce("vendor_surr_id", neg).alias("vendor_surr_id"),
                  F.coalesce("item_surr_id", neg).alias("item_surr_id"),
                  F.coalesce("promo_surr_id", neg).alias("promo_surr_id"),
-                 "bottles_sold", "sale_dollars", "volume_sold_liters",
-                 (F.col("sale_dollars") - F.coalesce("_cost", F.lit(0)) * F.col("bottles_sold")).alias("_profit"))
+                 F.coalesce("bottles_sold", F.lit(0)).alias("bottles_sold"), "sale_dollars", "volume_sold_liters",
+                 (F.col("sale_dollars") - F.coalesce("_cost", F.lit(0)) * F.coalesce("bottles_sold", F.lit(0))).alias("_profit"))
     agg = f.groupBy(*FACT_KEY).agg(
         F.sum("bottles_sold").cast("int").alias("fct_bottles_sold_qty"),
         F.sum("sale_dollars").cast("decimal(15,3)").alias("fct_sale_amt_usd"),
@@ -254,8 +254,8 @@ def changed_groups(new: DataFrame, old: DataFrame | None) -> DataFrame:
     with their ``sale_month``."""
     if old is None:
         return new.select(*FACT_KEY, "sale_month")
-    o = old.select(*FACT_KEY, *[F.col(m).alias(f"_o_{m}") for m in MEASURES])
+    o = old.select(*FACT_KEY, F.lit(True).alias("_stored"), *[F.col(m).alias(f"_o_{m}") for m in MEASURES])
     j = new.join(o, FACT_KEY, "left")
-    differs = F.col(f"_o_{MEASURES[0]}").isNull() | changed([F.col(m) for m in MEASURES],
+    differs = F.col("_stored").isNull() | changed([F.col(m) for m in MEASURES],
                                                           [F.col(f"_o_{m}") for m in MEASURES])
     return j.filter(differs).select(*FACT_KEY, "sale_month")

@@ -98,17 +98,10 @@ def stage_feed(store, feed_rows: DataFrame, spec: FeedSpec, single_batch: bool =
     if counts:
         sizes = [(b, max(1, -(-n // ROWS_PER_FILE))) for b, n in counts]
         files = spark.createDataFrame(sizes, "batch string, _files int")
-        total = sum(f for _, f in sizes)
-        if total == 1:
-            # One file's worth of new rows: merge the cached partitions, no shuffle.
-            laid_out = new.coalesce(1)
-        elif len(sizes) == 1:
-            laid_out = new.repartition(total)
-        else:
-            # One row per batch: bounded by the number of files in this call.
-            laid_out = (new.join(F.broadcast(files), "batch")
-                        .withColumn("_salt", F.pmod(F.xxhash64("stage_key"), F.col("_files")))
-                        .repartition(total, "batch", "_salt").drop("_files", "_salt"))
+        # One row per batch: bounded by the number of files in this call.
+        laid_out = (new.join(F.broadcast(files), "batch")
+                    .withColumn("_salt", F.pmod(F.xxhash64("stage_key"), F.col("_files")))
+                    .repartition(sum(f for _, f in sizes), "batch", "_salt").drop("_files", "_salt"))
         store.append(name, laid_out, partition_by=["batch"])
     new.unpersist()
     if single_batch:

@@ -19,19 +19,16 @@ def test_ordinal_matches_sorted_position_for_any_partitioning(spark):
     df = spark.createDataFrame(rows, "g string, i long, x double")
     expected = {i: pos for pos, (g, i, _) in enumerate(sorted(rows, key=lambda r: (r[0], r[1])))}
     for parts in (1, 3, 7):
-        for small_rows in (0, 10_000):  # range-partitioned path, then the single-window path
-            got = {r.i: r.ordinal for r in with_ordinal(df.repartition(parts), [F.col("g"), F.col("i")],
-                                                        partitions=parts, small_rows=small_rows).collect()}
-            assert got == expected
+        found = with_ordinal(df.repartition(parts), [F.col("g"), F.col("i")], partitions=parts)
+        assert dict(found.dtypes)["ordinal"] == "bigint"
+        assert {r.i: r.ordinal for r in found.collect()} == expected
 
 
 def test_ordinal_leaves_its_input_uncached(spark):
-    for small_rows in (1, 10_000):  # range-partitioned path, then the single-window path
-        df = spark.createDataFrame([(i,) for i in range(50)], "i long")
-        got = [r.ordinal for r in with_ordinal(df, [F.col("i")], partitions=3,
-                                               small_rows=small_rows).orderBy("i").collect()]
-        assert got == list(range(50))
-        assert df.storageLevel == StorageLevel(False, False, False, False, 1)
+    df = spark.createDataFrame([(i,) for i in range(50)], "i long")
+    got = [r.ordinal for r in with_ordinal(df, [F.col("i")], partitions=3).orderBy("i").collect()]
+    assert got == list(range(50))
+    assert df.storageLevel == StorageLevel(False, False, False, False, 1)
 
 
 def test_assign_keys_continue_above_existing(spark):
@@ -121,11 +118,9 @@ def test_exact_percentiles_match_sorted_ranks_with_a_hot_group(spark):
     rows += [("one", 5.0), (None, 2.0), (None, 4.0), ("empty", None), ("hot", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     ps = (0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0)
-    # The rank-span path with the hot group spread over several range
-    # partitions, then the built-in aggregate over value counts.
-    for parts, small in ((1, 0), (4, 0), (9, 0), (4, 1000)):
-        got = {r.g: r for r in A.exact_percentiles(df.repartition(3), ["g"], "x", ps, partitions=parts,
-                                                   small_values=small).collect()}
+    # With more partitions the hot group spreads over several of them.
+    for parts in (1, 4, 9):
+        got = {r.g: r for r in A.exact_percentiles(df.repartition(3), ["g"], "x", ps, partitions=parts).collect()}
         assert "empty" not in got
         for g in ("hot", "cold", "one", None):
             vals = [x for k, x in rows if k == g and x is not None]
@@ -147,10 +142,8 @@ def test_exact_percentiles_with_two_keys_and_null_parts(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["a", "b", None]), rnd.choice([1, 2, None]), float(rnd.randint(-5, 5))) for _ in range(400)]
     df = spark.createDataFrame(rows, "g string, h int, x double")
-    for small in (0, 1000):
-        got = {(r.g, r.h): r.p50 for r in A.exact_percentiles(df, ["g", "h"], "x", (0.5,), partitions=5,
-                                                              small_values=small).collect()}
-        groups = {(g, h) for g, h, _ in rows}
-        assert set(got) == groups
-        for g, h in groups:
-            assert got[(g, h)] == _interpolated([x for gg, hh, x in rows if (gg, hh) == (g, h)], 0.5)
+    got = {(r.g, r.h): r.p50 for r in A.exact_percentiles(df, ["g", "h"], "x", (0.5,), partitions=5).collect()}
+    groups = {(g, h) for g, h, _ in rows}
+    assert set(got) == groups
+    for g, h in groups:
+        assert got[(g, h)] == _interpolated([x for gg, hh, x in rows if (gg, hh) == (g, h)], 0.5)

@@ -81,14 +81,16 @@ class ToxicityModel:
         bias = float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5)))
         if toxic.all() or not toxic.any():
             return cls(np.zeros(0, np.uint64), np.zeros(0), bias)
-        own = [np.unique(np.concatenate([ngrams(_bytes(t), n) for n in SIZES])) for t in texts]
-        keys, n_toxic = np.unique(np.concatenate([k for k, y in zip(own, toxic, strict=True) if y]), return_counts=True)
+        distinct = lambda text: np.unique(np.concatenate([ngrams(_bytes(text), n) for n in SIZES]))
+        keys, n_toxic = np.unique(np.concatenate([distinct(t) for t, y in zip(texts, toxic, strict=True) if y]), return_counts=True)
         keys, n_toxic = keys[n_toxic >= _LEAST_TEXTS], n_toxic[n_toxic >= _LEAST_TEXTS]
         n_clean = np.zeros(len(keys), np.int64)
-        for k, y in zip(own, toxic, strict=True):
-            if not y and len(keys):
-                at = np.minimum(np.searchsorted(keys, k), len(keys) - 1)
-                n_clean[at[keys[at] == k]] += 1
+        for text in (t for t, y in zip(texts, toxic, strict=True) if not y and len(keys)):
+            found = distinct(text)
+            at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            n_clean[at[keys[at] == found]] += 1
+        if not len(keys):
+            return cls(keys, np.zeros(0), bias)
         all_toxic, all_clean = toxic.sum(), (~toxic).sum()
         ratio = np.log((n_toxic + 0.5) / (all_toxic + 1)) - np.log((n_clean + 0.5) / (all_clean + 1))
         share = (n_toxic + n_clean) / len(toxic)

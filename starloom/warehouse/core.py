@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.dates import OPEN_END_DATE, UNKNOWN_DATE, date_parts, month_start, parse_date
-from starloom.functions.text import UNKNOWN_TEXT, house_number, parse_amount, street_name, strict_int
+from starloom.functions.dates import OPEN_END_DATE, UNKNOWN_DATE, date_parts, month_start, parse_date, try_parse_date
+from starloom.functions.text import UNKNOWN_TEXT, amount_text, house_number, parse_amount, street_name, strict_int
 from starloom.operators.ordinal import assign_keys
 from starloom.sources.feeds import FEEDS, OFFLINE, ONLINE
 
@@ -125,6 +125,18 @@ def sales_rows(staged: dict[str, DataFrame], as_of: dt.date | None = None) -> Da
 LOAD = ["load_as_of", "load_batch"]
 
 
+def first_unreadable_batch(rows: DataFrame) -> tuple[dt.date, str] | None:
+    """Date and name of the first load batch with a value that the load can't read as its type."""
+    amounts = {"sale_dollars": "decimal(15,3)", "volume_sold_liters": "decimal(12,3)",
+               "state_bottle_retail": "decimal(10,2)", "state_bottle_cost": "decimal(10,2)"}
+    readings = [(F.col("date"), try_parse_date(F.col("date")))]
+    readings += [(F.col(c), F.trim(c).try_cast("int")) for c in ("store_id", "bottles_sold")]
+    readings += [(amount_text(F.col(c)), amount_text(F.col(c)).try_cast(t)) for c, t in amounts.items()]
+    unreadable = reduce(lambda a, b: a | b, [text.isNotNull() & value.isNull() for text, value in readings])
+    first = rows.filter(unreadable).agg(F.min(F.struct(*LOAD)).alias("first")).first()["first"]
+    return tuple(first) if first else None
+
+
 def _first_load(per_load: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
     """Per key, the attributes computed for its first load batch."""
     order = F.struct(*[F.col(c) for c in LOAD])

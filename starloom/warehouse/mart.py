@@ -23,7 +23,7 @@ from starloom.operators.analysis import changed
 from starloom.operators.ordinal import assign_keys
 
 MANUAL = "MANUAL"
-CORE_SYSTEM = "bl_3nf"
+CORE_SYSTEM = "core"
 MART_STEPS = ["calendar", "vendors", "promotions", "stores", "items", "fact"]
 
 S, L, I, D, B = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.BooleanType()
@@ -193,7 +193,7 @@ def mirror_items(existing: DataFrame, core_items: DataFrame, categories: DataFra
     keyed = assign_keys(new, existing.filter(F.col("item_surr_id") > 0).select("item_surr_id"), "item_surr_id",
                         [F.col("item_src_id").cast("long")])
     fill = {"ta_insert_dt": F.lit(as_of), "ta_source_system": F.lit(CORE_SYSTEM),
-            "ta_source_entity": F.lit("ce_items_scd")}
+            "ta_source_entity": F.lit("items")}
     inserted = keyed.select(*[fill[c].alias(c) if c in fill else F.col(c) for c in cols])
     return updated, inserted
 
@@ -241,7 +241,8 @@ def fact_rows(sales: DataFrame, dates: DataFrame, core_items: DataFrame, mart_it
         F.sum("sale_dollars").cast("decimal(15,3)").alias("fct_sale_amt_usd"),
         F.sum("volume_sold_liters").cast("decimal(12,3)").alias("fct_volume_sold_ltr"),
         F.sum("_profit").cast("decimal(15,3)").alias("fct_profit_amt_usd"))
-    return agg.select("event_dt", date_key(F.col("event_dt")).alias("date_id"), *FACT_KEY[1:],
+    day = F.when(F.col("event_dt") == F.lit(UNKNOWN_DATE), neg).otherwise(date_key(F.col("event_dt")))
+    return agg.select("event_dt", day.alias("date_id"), *FACT_KEY[1:],
                       "fct_bottles_sold_qty", "fct_sale_amt_usd", "fct_volume_sold_ltr", "fct_profit_amt_usd",
                       F.lit(as_of).alias("ta_insert_dt"), month_start(F.col("event_dt")).alias("sale_month"))
 

@@ -15,13 +15,14 @@ import datetime as dt
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import UNKNOWN_DATE, month_start, parse_date
 from starloom.sources.feeds import FEEDS
 from starloom.warehouse import core as C
 from starloom.warehouse import mart as M
-from starloom.warehouse.staging import stage_feed
+from starloom.warehouse.staging import new_staged_rows, stage_feed
 from starloom.warehouse.store import TableStore
 
 # Default calendar range; it grows to cover every sale date.
@@ -33,6 +34,11 @@ class StepFailed(RuntimeError):
     """A load step failed; the run stopped after logging it."""
 
 
+def _in_months(months: list[dt.date | None]) -> Column:
+    """Partition filter for these months; sales without a date have none, or that of the unknown day."""
+    return F.coalesce("sale_month", F.lit(UNKNOWN_DATE)).isin([m or UNKNOWN_DATE for m in months])
+
+
 class Warehouse:
     """Staging, core and mart tables under one root folder."""
 
@@ -58,6 +64,14 @@ class Warehouse:
     def staged(self, name: str) -> DataFrame | None:
         return self.store.read_appended(f"staging/{name}")
 
+    def restage(self, name: str, rows: DataFrame) -> None:
+        """Replace what staged files hold by their corrected rows, before the core has loaded them."""
+        files = rows.select(F.col("feed_file").alias("batch")).distinct()
+        others = self.staged(name).join(files, "batch", "left_anti")
+        # Written to the checkpoint first: the partitions to replace are read here.
+        fixed = new_staged_rows(others, rows, FEEDS[name]).checkpoint()
+        self.store.replace_partitions(f"staging/{name}", fixed, ["batch"])
+
     # -- core -----------------------------------------------------------------
     def _pending(self) -> dict[str, DataFrame]:
         """Staged rows of batches the core has not finished loading."""
@@ -91,8 +105,10 @@ class Warehouse:
 
         With ``as_of=None`` each delivered file is its own load batch (dated
         by its file), which matches loading the files one at a time; with a
-        date, everything pending loads as one batch on that date. Returns
-        this run's log rows. ``fail_on`` names a step to fail on purpose.
+        date, everything pending loads as one batch on that date. A file with
+        an unreadable value is logged as failed and holds up only itself and
+        later files; :meth:`restage` takes its corrected rows. Returns this
+        run's log rows. ``fail_on`` names a step to fail on purpose.
         ``rows`` (shaped by :func:`~starloom.warehouse.core.sales_rows`)
         loads the given rows instead of the pending staged batches.
         """
@@ -102,7 +118,12 @@ class Warehouse:
             if not pending:
                 return self._log("core/log", self.spark.createDataFrame([], "batch string, as_of date"), {}, None)
             rows = C.sales_rows(pending, as_of)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        unreadable = C.first_unreadable_batch(cached) if pending and as_of is None else None
+        if unreadable:
+            day, name = unreadable
+            rows = cached.filter((F.col("load_as_of") < F.lit(day))
+                                 | ((F.col("load_as_of") == F.lit(day)) & (F.col("load_batch") < name)))
         batches = rows.select(F.col("load_batch").alias("batch"), F.col("load_as_of").alias("as_of")).distinct()
         counts: dict[str, DataFrame] = {}
         t = {}
@@ -114,13 +135,16 @@ class Warehouse:
         except Exception as err:
             failed = next(s for s in C.CORE_STEPS if s not in counts)
             self._log("core/log", batches, counts, failed)
-            rows.unpersist()
+            cached.unpersist()
             raise StepFailed(f"core load stopped at step {failed}: {err}") from err
         log = self._log("core/log", batches, counts, None)
         if pending:
             # The load rows project every pending staged row and are still cached.
             self.store.append("core/batches", rows.select("source", "batch").distinct())
-        rows.unpersist()
+        cached.unpersist()
+        if unreadable:
+            self._log("core/log", self.spark.createDataFrame([(name, day)], "batch string, as_of date"), {}, "sales")
+            raise StepFailed(f"{name} holds a value that can't be read; the files before it are loaded")
         return log
 
     def _core_step(self, step: str, rows: DataFrame, t: dict) -> DataFrame:
@@ -179,15 +203,20 @@ class Warehouse:
             return insert("stores", C.load_stores(self.core_table("stores"), rows, self.keymap(),
                                                   self.core_table("addresses")))
         if step == "sales":
-            loaded = self.core_sales()
-            todo = rows
+            loaded, todo = self.core_sales(), rows
+            per_batch = rows.select("source", "batch", month_start(parse_date(F.col("date"))).alias("sale_month")).distinct()
             if loaded is not None:
-                todo = rows.join(loaded.select("source", "row_key"), ["source", "row_key"], "left_anti")
+                # Equal rows have equal dates, so only these months of the history can hold them.
+                months = [r[0] for r in per_batch.select("sale_month").distinct().collect()]
+                known = loaded.filter(_in_months(months)).select("source", "row_key")
+                todo = rows.join(known, ["source", "row_key"], "left_anti")
             sales = C.load_sales(todo, self.core_table("dates"), self.keymap(), self.core_table("items"),
                                  self.core_table("promotions"))
             # One append job: if a measure fails to parse, nothing is written.
             run_id = dt.datetime.now(dt.timezone.utc).isoformat()
             self.store.append("core/sales", sales.withColumn("load_id", F.lit(run_id)), partition_by=["sale_month"])
+            # Tells the mart which months to rebuild; it must not name months before their sales are there.
+            self.store.append("core/sale_months", per_batch)
             return (self.core_sales().filter(F.col("load_id") == run_id)
                     .groupBy("load_batch").agg(F.count(F.lit(1)).alias("n")))
         raise ValueError(step)
@@ -271,20 +300,20 @@ class Warehouse:
         if step == "vendors":
             upd, ins = M.scd1_upsert(self.mart_table("vendors"), M.vendor_source(self.core_table("vendors")),
                                      "vendor_surr_id", "vendor_src_id", ["vendor_name"], as_of, "vendors",
-                                     (M.CORE_SYSTEM, "ce_vendors"))
+                                     (M.CORE_SYSTEM, "vendors"))
             return self._write_mart_dim("vendors", upd, ins)
         if step == "promotions":
             upd, ins = M.scd1_upsert(self.mart_table("promotions"),
                                      M.promotion_source(self.core_table("promotions")), "promo_surr_id",
                                      "promo_src_id", ["promo_name", "discount_pct"], as_of, "promotions",
-                                     (M.CORE_SYSTEM, "ce_promotions"))
+                                     (M.CORE_SYSTEM, "promotions"))
             return self._write_mart_dim("promotions", upd, ins)
         if step == "stores":
             src = M.store_source(self.core_table("stores"), self.core_table("addresses"),
                                  self.core_table("cities"), self.core_table("counties"))
             upd, ins = M.scd1_upsert(self.mart_table("stores"), src, "store_surr_id", "store_src_id",
                                      ["store_name", "store_type", "house_number", "city_name", "zip_code",
-                                      "county_name"], as_of, "stores", (M.CORE_SYSTEM, "ce_stores"))
+                                      "county_name"], as_of, "stores", (M.CORE_SYSTEM, "stores"))
             return self._write_mart_dim("stores", upd, ins)
         if step == "items":
             upd, ins = M.mirror_items(self.mart_table("items"), self.core_table("items"),
@@ -297,21 +326,21 @@ class Warehouse:
     def _load_fact(self, as_of: dt.date) -> int:
         """Rebuild the months that received new core sales; rewrite only the
         months whose totals changed."""
-        sales = self.core_sales()
-        if sales is None:
+        sales, listed = self.core_sales(), self.store.read_appended("core/sale_months")
+        if listed is None:
             return 0
         done = self.store.read_appended("mart/batches")
-        fresh = sales if done is None else sales.join(done, ["source", "batch"], "left_anti")
+        fresh = listed if done is None else listed.join(done, ["source", "batch"], "left_anti")
         # The touched months: at most one per calendar month of sales.
         months = [r[0] for r in fresh.select("sale_month").distinct().collect()]
         if not months:
             return 0
-        touched = sales.filter(F.col("sale_month").isin(months))
+        touched = sales.filter(_in_months(months))
         new = M.fact_rows(touched, self.core_table("dates"), self.core_table("items"), self.mart_table("items"),
                           self.mart_table("vendors"), self.mart_table("stores"), self.mart_table("promotions"),
                           as_of).persist()
         old_all = self.mart_fact()
-        old = old_all.filter(F.col("sale_month").isin(months)) if old_all is not None else None
+        old = old_all.filter(_in_months(months)) if old_all is not None else None
         diff = M.changed_groups(new, old).persist()
         n_changed = diff.count()
         redo = [r[0] for r in diff.select("sale_month").distinct().collect()]

@@ -95,7 +95,10 @@ def stage_feed(store, feed_rows: DataFrame, spec: FeedSpec, single_batch: bool =
     # One row per incoming batch: small by construction.
     counts = [(r["batch"], r["rows"]) for r in
               new.groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).collect()]
-    if counts:
+    if counts and single_batch:
+        # One file's rows need no layout; adaptive execution has merged small partitions.
+        store.append(name, new, partition_by=["batch"])
+    elif counts:
         sizes = [(b, max(1, -(-n // ROWS_PER_FILE))) for b, n in counts]
         files = spark.createDataFrame(sizes, "batch string, _files int")
         # One row per batch: bounded by the number of files in this call.

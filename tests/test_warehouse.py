@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans.sales_warehouse import REFERENCES, UNIQUE_KEYS, integrity_checks
 from starloom.sources.feeds import OFFLINE, ONLINE
-from starloom.warehouse.pipeline import StepFailed, Warehouse
+from starloom.warehouse.pipeline import StepFailed, Warehouse, _in_months
 from starloom.warehouse.staging import new_staged_rows
 
 BASE = {
@@ -174,6 +174,38 @@ def test_failed_step_logs_and_rerun_finishes(spark, tmp_path):
     assert wh.core_table("dates").filter(F.col("date_id") > 0).count() == 4
 
 
+def test_unreadable_file_holds_up_only_itself_and_later_ones(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    names = [f"offline_202201{day}.csv" for day in ("03", "10", "17", "24")]
+    # The third file's bottle count is made up to be wrong.
+    rows = [{"feed_file": n, "item_id": str(i), "bottles_sold": "two" if i == 2 else "2"} for i, n in enumerate(names)]
+    wh.stage({"offline": feed_rows(spark, OFFLINE, rows)})
+    with pytest.raises(StepFailed, match=names[2]):
+        wh.load_core()
+    assert sorted(r.batch for r in wh.core_sales().collect()) == names[:2]
+    failed = wh.store.read_appended("core/log").filter("outcome = 'FAILED'").collect()
+    assert [(r.batch, r.rows_affected) for r in failed] == [(names[2], 0)]
+    wh.restage("offline", feed_rows(spark, OFFLINE, [rows[2] | {"bottles_sold": "2"}]))
+    wh.load_core()
+    assert sorted(r.batch for r in wh.core_sales().collect()) == names
+
+
+def test_later_file_reads_and_rebuilds_only_its_months(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.stage({"offline": feed_rows(spark, OFFLINE, [
+        {"feed_file": "offline_20220103.csv"}, {"feed_file": "offline_20220103.csv", "date": None}])})
+    wh.load_core()
+    wh.load_mart(dt.date(2022, 1, 3))
+    facts = lambda: sorted((r.date_id, r.fct_bottles_sold_qty, str(r.ta_insert_dt)) for r in wh.mart_fact().collect())
+    assert facts() == [(-1, 2, "2022-01-03"), (20220103, 2, "2022-01-03")]
+    wh.stage({"offline": feed_rows(spark, OFFLINE, [{"feed_file": "offline_20220207.csv", "date": "2022-02-05"}])})
+    wh.load_core()
+    log = {r.step: r.rows_affected for r in wh.load_mart(dt.date(2022, 2, 7)).collect()}
+    assert log["fact"] == 1 and facts()[:2] == [(-1, 2, "2022-01-03"), (20220103, 2, "2022-01-03")]
+    history = wh.core_sales().filter(_in_months([dt.date(2022, 2, 1)]))
+    assert "PartitionFilters: [(coalesce(sale_month" in history._jdf.queryExecution().toString()
+
+
 def test_integrity_checks_pass_on_a_load_and_find_planted_faults(loaded):
     wh, *_ = loaded
     clean = {(r.table_name, r.check_name, r.columns): r.violations for r in integrity_checks(wh).collect()}

@@ -21,7 +21,7 @@ seven-value keys are all staged already.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ from starloom.sources.feeds import STAGE_KEY, FeedSpec, file_date
 
 def digest(columns: list[str]):
     """256-bit digest of the given text columns (nulls and '' kept apart)."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+    return F.expr(f"unhex(sha2(to_json(struct({', '.join(columns)})), 256))")
 
 
 def prepare_batch_rows(feed_rows: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -82,23 +82,30 @@ def stage_feed(store, feed_rows: DataFrame, spec: FeedSpec, single_batch: bool =
     """Append the incoming batches' new rows to ``staging/<feed>``.
 
     Returns rows added per incoming batch (``batch``, ``as_of``, ``rows``)
-    for the load log. The new rows are computed once (kept in memory,
-    spilling to disk), counted per batch, and written in one append job,
-    so a failed run adds nothing and a rerun stages exactly what is
+    for the load log. The new rows are computed once (those of several
+    batches are kept in memory, spilling to disk, and counted per batch) and
+    written in one append job, so a failed run adds nothing and a rerun stages exactly what is
     missing. Each batch folder gets about one file per ``ROWS_PER_FILE``
     rows: a batch's rows spread over that many tasks by a hash of their key.
     """
     name = f"staging/{spec.name}"
     spark = feed_rows.sparkSession
     staged = store.read_appended(name, staging_schema(spec))
-    new = new_staged_rows(staged, feed_rows, spec, single_batch).persist(StorageLevel.MEMORY_AND_DISK)
+    new = new_staged_rows(staged, feed_rows, spec, single_batch)
+    if single_batch:
+        # The write job itself counts the rows; a file that adds none is named by one of its rows.
+        written = Observation()
+        store.append(name, new.observe(written, F.count(F.lit(1)).alias("rows"), F.max("batch").alias("batch")), partition_by=["batch"])
+        batch, rows = written.get["batch"], written.get["rows"]
+        if batch is None:
+            batch = next((r[0] for r in feed_rows.select("feed_file").limit(1).collect()), None)
+        log = spark.range(1, numPartitions=1).select(F.lit(batch).cast("string").alias("batch"), F.lit(rows).cast("long").alias("rows"))
+        return log.filter("batch is not null").select("batch", file_date(F.col("batch")).alias("as_of"), "rows")
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
     # One row per incoming batch: small by construction.
     counts = [(r["batch"], r["rows"]) for r in
               new.groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).collect()]
-    if counts and single_batch:
-        # One file's rows need no layout; adaptive execution has merged small partitions.
-        store.append(name, new, partition_by=["batch"])
-    elif counts:
+    if counts:
         sizes = [(b, max(1, -(-n // ROWS_PER_FILE))) for b, n in counts]
         files = spark.createDataFrame(sizes, "batch string, _files int")
         # One row per batch: bounded by the number of files in this call.
@@ -107,11 +114,6 @@ def stage_feed(store, feed_rows: DataFrame, spec: FeedSpec, single_batch: bool =
                     .repartition(sum(f for _, f in sizes), "batch", "_salt").drop("_files", "_salt"))
         store.append(name, laid_out, partition_by=["batch"])
     new.unpersist()
-    if single_batch:
-        # One file: its name comes with its count, or from one row if it added nothing.
-        names = [b for b, _ in counts] or [r[0] for r in feed_rows.select("feed_file").limit(1).collect()]
-        log = spark.createDataFrame([(b, dict(counts).get(b, 0)) for b in names], "batch string, rows long")
-        return log.select("batch", file_date(F.col("batch")).alias("as_of"), "rows")
     added = spark.createDataFrame(counts, "batch string, rows long")
     incoming = feed_rows.select(F.col("feed_file").alias("batch")).distinct()
     return incoming.join(added, "batch", "left").select(

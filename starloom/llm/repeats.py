@@ -10,6 +10,10 @@ span a tree of intervals. An interval of depth p holds all suffixes that share p
 bytes. If members also share the 100 - p bytes before the anchor, they are
 occurrences of one repeat. If those bytes differ, the interval splits. So each
 repeat comes out with all its occurrences, and all but the first are marked.
+
+Most repeats lie within longer ones. There, all the bytes that an anchor's passages
+take up equal those of an earlier occurrence, which a hash tells; only occurrences
+that differ from all earlier ones are sorted and compared byte by byte.
 """
 
 from __future__ import annotations
@@ -31,21 +35,23 @@ BEFORE = PASSAGE - ANCHOR
 _PLACE = np.uint64((1 << 24) - 1)
 
 
-def anchors(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(parts: list[bytes]) -> tuple[np.ndarray, ...]:
     """For all passages of some texts: the number of the text, the anchor's place in it, and its hash.
 
-    Then how many bytes before and after that place the passages with this anchor take up.
+    Then how many bytes before and after that place the passages with this anchor take up,
+    and a hash of those bytes.
     """
     sizes = np.array([len(p) for p in parts], np.int64)
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(parts), np.uint8)
     found = [np.zeros((0, 3), np.int64)]
-    hashes = [np.zeros(0, np.uint64)]
+    hashes = [np.zeros((0, 2), np.uint64)]
     # Spans overlap by a passage; within one, a place fits into 24 bits.
     for start in range(0, max(len(data) - PASSAGE + 1, 0), 1 << 21):
         span = data[start : start + (1 << 21) + PASSAGE - 1]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[span] * _powers(_BASE, len(span)), dtype=np.uint64)])
-        own = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * _powers(_INVERSE, len(span) - ANCHOR + 1))
+        shift = _powers(_INVERSE, len(span) - ANCHOR + 1)
+        own = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * shift)
         key = own & ~_PLACE | np.arange(len(own), dtype=np.uint64)
         # The least key of each run of places: from its block's end and the next block's start.
         width = BEFORE + 1
@@ -65,10 +71,13 @@ def anchors(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         own_places = place[starts]
         kept = own_places >= 0
         found.append(np.stack([own_places, own_places - starts, last + PASSAGE - own_places], 1)[kept] + [start, 0, 0])
-        hashes.append(own[own_places[kept]])
+        starts, last, own_places = starts[kept], last[kept], own_places[kept]
+        around = mix((sums[last + PASSAGE] - sums[starts]) * shift[starts] + (own_places - starts).astype(np.uint64))
+        hashes.append(np.stack([own[own_places], around], 1))
     at, before, after = np.concatenate(found).T
+    own, around = np.concatenate(hashes).astype(np.int64).T
     text = np.searchsorted(ends, at, side="right")
-    return text, at - (ends - sizes)[text], np.concatenate(hashes).astype(np.int64), before, after
+    return text, at - (ends - sizes)[text], own, before, after, around
 
 
 def _shared(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -122,9 +131,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         for batch in batches:
             texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
             for a, b in slices(texts):
-                text, at, own, before, after = anchors([t.encode() for t in texts[a:b]])
+                text, at, own, before, after, around = anchors([t.encode() for t in texts[a:b]])
                 # One number for the place and both reaches keeps this large shuffle small.
-                yield pd.DataFrame({"anchor": own, "doc_id": ids[a:b][text], "at": at << 16 | before << 8 | after})
+                yield pd.DataFrame({"anchor": own, "context": around, "doc_id": ids[a:b][text], "at": at << 16 | before << 8 | after})
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -148,15 +157,21 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[hit], "start": (at - left)[hit], "end": (at + right)[hit]})
 
     texts = documents.select("doc_id", "text").filter(F.octet_length("text") >= PASSAGE)
-    places = texts.mapInPandas(find, "anchor long, doc_id long, at long")
-    in_order = Window.partitionBy("anchor").orderBy("doc_id", "at")
-    shared = places.select("*", F.lag("at").over(in_order).alias("last"), F.lead("at").over(in_order).alias("next")).filter("last is not null or next is not null")
+    places = texts.mapInPandas(find, "anchor long, context long, doc_id long, at long").repartition("anchor")
+    # Both windows need the same order, so each partition is sorted once.
+    alike = Window.partitionBy("anchor", "context").orderBy("doc_id", "at")
+    of_anchor = Window.partitionBy("anchor").orderBy("context", "doc_id", "at")
+    seen = places.withColumn("earlier", F.lag("at").over(alike))
+    place, before, after = F.shiftright("at", 16), F.shiftright("at", 8).bitwiseAND(F.lit(255)), F.col("at").bitwiseAND(F.lit(255))
+    whole = seen.filter("earlier is not null").select("doc_id", (place - before).alias("start"), (place + after).alias("end"))
+    others = seen.filter("earlier is null").select("*", F.lag("at").over(of_anchor).alias("last"), F.lead("at").over(of_anchor).alias("next"))
+    shared = others.filter("last is not null or next is not null")
     found = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("found"))
     # An outer join, like the one in cut_repeats, so that both read one shuffle of the texts.
     joined = documents.select("doc_id", "text").join(found, "doc_id", "left").select(
         "doc_id", F.when(F.col("found").isNotNull(), F.col("text")).alias("text"), "found.anchor", "found.at")
     around = joined.mapInPandas(surround, "anchor long, doc_id long, at long, before binary, after binary")
-    return map_groups(around, ["anchor"], compare, "doc_id long, start long, end long", order=("doc_id", "at"))
+    return whole.union(map_groups(around, ["anchor"], compare, "doc_id long, start long, end long", order=("doc_id", "at")))
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:

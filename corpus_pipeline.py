@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import language, near_duplicates, packing, repeats, toxicity
 from starloom.llm.queries import TOXIC_FROM, tokenizer
+from starloom.llm.rows import with_row_ids
 from starloom.session import new_work_dir
 
 
@@ -28,17 +29,20 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps the first document of each group of near copies, and one of several equal rows."""
+    rows = with_row_ids(docs, distinct=True)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    kept = groups.filter("kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has; bytes of a cut character go too."""
-    cut = repeats.cut_repeats(docs).select("doc_id", F.try_validate_utf8("kept").alias("_whole"), "kept")
+    rows = with_row_ids(docs)
+    cut = repeats.cut_repeats(rows.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_id"), F.try_validate_utf8("kept").alias("_whole"), "kept")
     text = F.coalesce("_whole", F.regexp_replace(F.make_valid_utf8("kept"), "�", ""))
-    new = cut.select("doc_id", text.alias("text"))
-    return docs.drop("text", "n_chars").join(new, "doc_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    new = cut.select("row_id", text.alias("text"))
+    return rows.drop("text", "n_chars").join(new, "row_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.bpe import slices
+from starloom.llm.rows import has_own_ids, with_row_ids
 from starloom.llm.runs import map_groups
 from starloom.llm.words import _BASE, _BYTE_VALUES, _INVERSE, _powers, mix
 
@@ -179,9 +180,13 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
 
     ``spans`` are the maximal runs of bytes covered by passages that start
     earlier, ``kept`` is the rest as binary. Passages are judged on the texts as
-    given, not on what is left of them. A null text counts as empty. If rows
-    share a doc_id, what is repeated in one of them is cut from all.
+    given, not on what is left of them. A null text counts as empty. Rows that
+    share a doc_id, or have none, are texts of their own; those without come last.
     """
+    if not has_own_ids(documents):
+        rows = with_row_ids(documents.select("doc_id", "text"))
+        own = cut_repeats(rows.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
+        return rows.select("row_id", "doc_id").join(own, "row_id").drop("row_id")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

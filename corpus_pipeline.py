@@ -14,6 +14,9 @@ from starloom.llm.queries import TOXIC_FROM, tokenizer
 from starloom.llm.rows import with_row_ids
 from starloom.session import new_work_dir
 
+#: Documents that share so many of a hundred shingles are near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a letter, and those for which no language holds half of the belief."""
@@ -31,7 +34,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the first document of each group of near copies, and one of several equal rows."""
     rows = with_row_ids(docs, distinct=True)
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), least_percent=NEAR_COPY_PERCENT)
     kept = groups.filter("kept").select(F.col("doc_id").alias("row_id"))
     return rows.join(kept, "row_id", "left_semi").select(docs.columns)
 

@@ -199,7 +199,8 @@ def near_duplicates(documents: DataFrame, least_percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``doc_id, text``.
 
     Texts are linked if their sets' intersection is at least ``least_percent``
-    of their union; 85 or more keeps the promised chance of a miss. A component
+    of their union. A pair at 85% is missed with a chance of about 4 in 10
+    million, a pair at 80% with one of 5 in 100,000. A component
     is named by its smallest doc_id, and that document is the one kept. Null
     and empty texts stand alone. The texts are read twice.
     """

@@ -39,3 +39,11 @@ def test_first_of_equal_rows_is_not_cut(spark, documents):
     found = repeats.cut_repeats(docs).collect()
     assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found) == [(0, ""), (0, "short"), (7, ""), (7, text), (8, "")]
     assert sorted(r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()) == ["", "", "", "short", text]
+
+
+def test_near_copies_from_80_percent_on_leave_one(spark, documents):
+    one, other = prose(5, 204).split(), prose(6, 204).split()
+    # Each changed word takes five of 200 shingles: with four changes 180 of 220 are shared, with five 175 of 225.
+    changed = lambda words, n: " ".join(f"new{i}" if i % 40 == 20 and i < 40 * n else w for i, w in enumerate(words))
+    docs = documents([(1, changed(one, 0)), (2, changed(one, 4)), (3, changed(other, 0)), (4, changed(other, 5))])
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [1, 3, 4]

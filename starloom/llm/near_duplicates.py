@@ -74,19 +74,22 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def sketch(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_1, set_2, signature``; the two numbers identify a set. Empty sets have nulls."""
+    """``doc_id, n_shingles, set_1, set_2, signature``; the two numbers identify a set. Empty sets and rows without a doc_id have nulls."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
+            texts, ids, named = batch["text"].tolist(), batch["doc_id"].to_numpy(), batch["named"].to_numpy()
             for a, b in slices(texts):
                 rows = []
-                for i, s in zip(ids[a:b], shingle_sets(texts[a:b]), strict=True):
-                    own = (int(s.sum(dtype=np.uint64).astype(np.int64)), int(mix(s).sum(dtype=np.uint64).astype(np.int64)), signature(s).tobytes()) if len(s) else (None,) * 3
-                    rows.append((i, len(s), *own))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_1", "set_2", "signature"]).astype({"set_1": "Int64", "set_2": "Int64"})
+                for i, has_id, s in zip(ids[a:b], named[a:b], shingle_sets(texts[a:b]), strict=True):
+                    own = (int(s.sum(dtype=np.uint64).astype(np.int64)), int(mix(s).sum(dtype=np.uint64).astype(np.int64)), signature(s).tobytes()) if len(s) and has_id else (None,) * 3
+                    rows.append((i, has_id, len(s), *own))
+                yield pd.DataFrame(rows, columns=["doc_id", "named", "n_shingles", "set_1", "set_2", "signature"]).astype({"set_1": "Int64", "set_2": "Int64"})
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, set_1 long, set_2 long, signature binary")
+    # A null would turn a batch's ids into floats, which can't hold large ones.
+    rows = documents.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNotNull().alias("named"), "text")
+    found = rows.mapInPandas(run, "doc_id long, named boolean, n_shingles long, set_1 long, set_2 long, signature binary")
+    return found.withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).drop("named")
 
 
 def blocks(rows: DataFrame, key: str, weight: str, limit: int) -> DataFrame:
@@ -202,14 +205,15 @@ def near_duplicates(documents: DataFrame, least_percent: int = 85) -> DataFrame:
     of their union. A pair at 85% is missed with a chance of about 4 in 10
     million, a pair at 80% with one of 5 in 100,000. A component
     is named by its smallest doc_id, and that document is the one kept. Null
-    and empty texts stand alone. The texts are read twice.
+    and empty texts stand alone. So do rows without a doc_id: they are kept, and
+    their component_id is null. The texts are read twice.
     """
     sketches = sketch(documents).checkpoint()
-    one_of_each = sketches.filter("n_shingles > 0").groupBy("set_1", "set_2").agg(F.min_by(F.struct("doc_id", "n_shingles", "signature"), "doc_id").alias("r")).select("set_1", "set_2", "r.*").checkpoint()
+    one_of_each = sketches.filter("set_1 is not null").groupBy("set_1", "set_2").agg(F.min_by(F.struct("doc_id", "n_shingles", "signature"), "doc_id").alias("r")).select("set_1", "set_2", "r.*").checkpoint()
     families = connected(close_signatures(one_of_each)).withColumnsRenamed({"node": "doc_id", "component": "family"})
     families = families.join(one_of_each.select("doc_id", "n_shingles"), "doc_id").checkpoint()
     components = connected(confirmed_links(documents, families, least_percent)).withColumnRenamed("node", "doc_id")
     named = one_of_each.select("set_1", "set_2", "doc_id").join(components, "doc_id", "left").select("set_1", "set_2", F.coalesce("component", "doc_id").alias("component_id"))
     found = sketches.select("doc_id", "n_shingles", "set_1", "set_2").join(named, ["set_1", "set_2"], "left")
     component = F.coalesce("component_id", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))

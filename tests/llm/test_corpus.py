@@ -41,6 +41,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), c, c == i) for i, c in expected.items()}
 
 
+def test_near_duplicates_without_an_id_stand_alone(spark):
+    large = 2**60 + 1
+    rows = [(None, "a b c d e f"), (large, "a b c d e f"), (large + 1, "A b c d e f"), (None, "only here"), (None, None)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        [(None, 2, None, True), (None, 1, None, True), (None, 0, None, True), (large, 2, large, True), (large + 1, 2, large, False)], key=repr)
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -47,3 +47,10 @@ def test_near_copies_from_80_percent_on_leave_one(spark, documents):
     changed = lambda words, n: " ".join(f"new{i}" if i % 40 == 20 and i < 40 * n else w for i, w in enumerate(words))
     docs = documents([(1, changed(one, 0)), (2, changed(one, 4)), (3, changed(other, 0)), (4, changed(other, 5))])
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def test_a_document_without_an_id_is_dropped_only_for_a_kept_copy(spark, documents):
+    one, other, third = prose(8), prose(9), prose(10)
+    docs = documents([(None, one), (5, one), (None, other), (None, other), (6, third)])
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(5, one), (None, other), (6, third)} and len(kept) == 3

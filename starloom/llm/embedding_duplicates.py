@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from starloom.llm.graph import connected
 from starloom.llm.runs import map_groups
 
-#: Vectors that the codebooks and the number of visited cells are fitted on at most, and codes of a half.
+#: Vectors that the codebooks are fitted on at most, and codes of a half.
 MOST_SAMPLED, CODES = 20_000, 16
-#: Cells that a search visits at least, also if the sample has no links.
+#: Vectors whose links among all rows set the number of visited cells, and how many links tell enough.
+_QUERIES, _ENOUGH_LINKS = 1500, 1000
+#: Cells that a search visits at least.
 _LEAST_VISITS = 4
 _BLOCK = 2048
 
@@ -67,22 +69,14 @@ class MultiIndex:
     visits: int = _LEAST_VISITS
 
     @classmethod
-    def fit(cls, sample: np.ndarray, least_cosine: float, recall: float, codes: int = CODES) -> MultiIndex:
-        """``sample`` has unit vectors. Visits are set so that a search meets that share of the sample's links."""
+    def fit(cls, sample: np.ndarray, codes: int = CODES) -> MultiIndex:
+        """``sample`` has unit vectors."""
         half = sample.shape[1] // 2
-        index = cls(_codebook(sample[:, :half], codes), _codebook(sample[:, half:], codes))
-        cells = index.cells(sample, 1)[:, 0]
-        queries, ranks = sample[:1500], []
-        order = index.cells(queries, len(index.one) * len(index.other))
-        for i, close in enumerate(queries @ sample.T >= least_cosine):
-            close[i] = False
-            place = np.empty(order.shape[1], np.int64)
-            place[order[i]] = np.arange(order.shape[1])
-            ranks.append(place[cells[close]])
-        ranks = np.sort(np.concatenate(ranks))
-        needed = int(ranks[min(int(np.ceil(recall * len(ranks))), len(ranks) - 1)]) + 1 if len(ranks) else 1
-        index.visits = min(max(needed, _LEAST_VISITS), order.shape[1])
-        return index
+        return cls(_codebook(sample[:, :half], codes), _codebook(sample[:, half:], codes))
+
+    def ranks(self, vectors: np.ndarray) -> np.ndarray:
+        """For each unit vector and cell, how many cells a search from there visits before."""
+        return np.argsort(self.cells(vectors, len(self.one) * len(self.other)), 1).astype(np.int16)
 
     def cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """For each unit vector, its nearest cells; the first is its own."""
@@ -98,6 +92,47 @@ def _unit(data: pd.Series) -> np.ndarray:
     return vectors / np.sqrt((vectors**2).sum(1))[:, None]
 
 
+def _at_cosine(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector, another one at this cosine in a random direction."""
+    aside = np.random.default_rng(6).normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(1)[:, None] * vectors
+    aside /= np.maximum(np.sqrt((aside**2).sum(1)), 1e-9)[:, None]
+    return cosine * vectors + np.sqrt(max(1 - cosine**2, 0)) * aside
+
+
+def needed_visits(distinct: DataFrame, index: MultiIndex, queries: pd.DataFrame, least_cosine: float, recall: float) -> int:
+    """How many cells a search visits to meet that share of the links that the queries have among all rows.
+
+    If those are too few to tell, made-up links at ``least_cosine``, the hardest
+    to meet, have to be met as well.
+    """
+    ids, vectors = queries["vec_id"].to_numpy(), _unit(queries["vector"])
+    ranks = index.ranks(vectors)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        links = np.zeros(ranks.shape[1], np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch[start : start + 1000]
+                others = _unit(part["vector"])
+                row, query = np.nonzero((others @ vectors.T >= least_cosine) & (part["vec_id"].to_numpy()[:, None] != ids))
+                links += np.bincount(ranks[query, index.cells(others, 1)[row, 0]], minlength=len(links))
+        met = np.flatnonzero(links)
+        yield pd.DataFrame({"rank": met, "links": links[met]})
+
+    def visits(links: np.ndarray) -> int:
+        return int(np.searchsorted(np.cumsum(links), recall * links.sum())) + 1
+
+    links = np.zeros(ranks.shape[1], np.int64)
+    for row in distinct.select("vec_id", "vector").mapInPandas(count, "rank long, links long").groupBy("rank").agg(F.sum("links").alias("links")).collect():
+        links[row["rank"]] = row["links"]
+    needed = visits(links)
+    if links.sum() < _ENOUGH_LINKS:
+        homes = index.cells(_at_cosine(vectors, least_cosine), 1)[:, 0]
+        needed = max(needed, visits(np.bincount(ranks[np.arange(len(homes)), homes], minlength=len(links))))
+    return min(max(needed, _LEAST_VISITS), len(links))
+
+
 def _as_binary(vectors: DataFrame) -> DataFrame:
     """``vec_id, size, vector`` as 64-bit floats; null for vectors that can't be compared."""
 
@@ -126,10 +161,12 @@ def embedding_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall:
     size = rows.filter("vector is not null").groupBy(F.octet_length("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = size["size"] if size else 0
     distinct = rows.filter(F.octet_length("vector") == size).groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
-    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MOST_SAMPLED).select("vector").toPandas()["vector"]
+    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MOST_SAMPLED + _QUERIES).select("vec_id", "vector").toPandas()
     if not len(sample):
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    index = MultiIndex.fit(_unit(sample), least_cosine, recall)
+    index = MultiIndex.fit(_unit(sample["vector"][:MOST_SAMPLED]))
+    # Vectors that shaped the codebooks lie closer to them than others, so the last ones are asked.
+    index.visits = needed_visits(distinct, index, sample[-_QUERIES:], least_cosine, recall)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -104,6 +104,18 @@ def test_vector_links_equal_brute_force(spark):
     assert embedding_duplicates.embedding_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vector_links_are_met_though_the_sample_has_few(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "MOST_SAMPLED", 200)
+    draw = np.random.default_rng(8)
+    one, aside = draw.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    aside -= (aside * one).sum(1)[:, None] * one
+    other = 0.905 * one + np.sqrt(1 - 0.905**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    rows = spark.createDataFrame(list(enumerate(np.concatenate([one, other]).tolist())), "vec_id long, embedding array<double>")
+    found = embedding_duplicates.embedding_duplicates(rows, recall=0.99)
+    assert found.filter("vec_id >= 3000 and component_id = vec_id - 3000").count() >= 0.98 * 3000
+
+
 def test_traversal_visits_the_nearest_cells():
     one, other = np.random.default_rng(2).random((2, 7))
     sums = (one[:, None] + other).ravel()

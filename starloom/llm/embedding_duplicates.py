@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -149,21 +150,10 @@ def _as_binary(vectors: DataFrame) -> DataFrame:
     return rows.mapInPandas(run, "vec_id long, vector binary")
 
 
-def embedding_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float = 0.99) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for each row of ``vec_id, embedding``.
-
-    Vectors are linked from ``least_cosine`` on. A component is named by its
-    smallest vec_id, and that vector is the one kept. Vectors that are null, zero
-    or hold a null or non-finite number stand alone, as do those whose length is
-    not the most frequent one. Equal vectors are searched once.
-    """
-    rows = _as_binary(vectors).checkpoint()
-    size = rows.filter("vector is not null").groupBy(F.octet_length("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = size["size"] if size else 0
-    distinct = rows.filter(F.octet_length("vector") == size).groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
+def _links_of_length(rows: DataFrame, least_cosine: float, recall: float) -> DataFrame:
+    """``vector, n_links, component_id`` for each distinct vector of ``vec_id, vector``, which all have one length."""
+    distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
     sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MOST_SAMPLED + _QUERIES).select("vec_id", "vector").toPandas()
-    if not len(sample):
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     index = MultiIndex.fit(_unit(sample["vector"][:MOST_SAMPLED]))
     # Vectors that shaped the codebooks lie closer to them than others, so the last ones are asked.
     index.visits = needed_visits(distinct, index, sample[-_QUERIES:], least_cosine, recall)
@@ -214,7 +204,23 @@ def embedding_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall:
     counts = found.filter("a = b").groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("others"))
     components = connected(found.filter("a != b").select("a", "b")).withColumnRenamed("node", "first_id")
     classes = distinct.withColumnRenamed("vec_id", "first_id").join(counts, "first_id", "left").join(components, "first_id", "left")
-    classes = classes.select("vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id"))
+    return classes.select("vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id"))
+
+
+def embedding_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall: float = 0.99) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for each row of ``vec_id, embedding``.
+
+    Vectors are linked from ``least_cosine`` on. A component is named by its
+    smallest vec_id, and that vector is the one kept. Vectors that are null, zero
+    or hold a null or non-finite number stand alone. Only vectors of one length
+    are compared, and each length has its own index. Equal vectors are searched once.
+    """
+    rows = _as_binary(vectors).checkpoint()
+    size = F.octet_length("vector")
+    sizes = [r["size"] for r in rows.filter("vector is not null").select(size.alias("size")).distinct().orderBy("size").collect()]
+    if not sizes:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    classes = reduce(DataFrame.unionByName, [_links_of_length(rows.filter(size == n), least_cosine, recall) for n in sizes])
     result = rows.join(classes, "vector", "left")
     component = F.coalesce("component_id", "vec_id")
     return result.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))

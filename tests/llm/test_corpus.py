@@ -104,6 +104,12 @@ def test_vector_links_equal_brute_force(spark):
     assert embedding_duplicates.embedding_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [3.0, -1.0, 0.0], [1.0, 2.0], [1.0, 2.0], [-5.0], [-7.0], [5.0], None]
+    found = embedding_duplicates.embedding_duplicates(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    assert [(r.n_links, r.component_id) for r in sorted(found)] == [(1, 0), (1, 0), (0, 2), (1, 3), (1, 3), (1, 5), (1, 5), (0, 7), (0, 8)]
+
+
 def test_vector_links_are_met_though_the_sample_has_few(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "MOST_SAMPLED", 200)
     draw = np.random.default_rng(8)

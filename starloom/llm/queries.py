@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import embedding_duplicates as vectors
-from starloom.llm import language, packing, quality, repeats, token_counts, token_ids, toxicity, wavelet
+from starloom.llm import language, packing, quality, repeats, token_counts, token_ids, toxicity, url_filter, wavelet
 from starloom.llm import near_duplicates as near
 from starloom.session import new_work_dir
 
 #: Scores from here on count as toxic.
 TOXIC_FROM = 0.7
+#: Urls to take or leave: host with its subdomains, start of the path, verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
 
 def tokenizer(name: str) -> str:
@@ -104,3 +106,8 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens go in training sequences of 2048."""
     packed = packing.pack(_documents(spark, data_dir), tokenizer("word_bpe_49k.json"), end_id=0, capacity=2048)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take each page, by rules for its url and by the hosts that its host is linked with."""
+    return url_filter.judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES)

@@ -73,9 +73,10 @@ def _descend(nodes: DataFrame, records: DataFrame, requests: DataFrame) -> DataF
     """Follows ``requests`` (``tree, place, ask``) from ``nodes`` (``tree, digest, level, subroot, steps``) down to the leaves.
 
     Returns ``ask, subroot, steps``. The steps are the digests to the left and
-    right of the way on each level, from the top.
+    right of the way on each level, from the top. Each level's nodes are
+    checkpointed, so that the plan doesn't grow with the levels.
     """
-    nodes = nodes.withColumn("place", F.lit(0).cast("long"))
+    nodes = nodes.withColumn("place", F.lit(0).cast("long")).checkpoint()
     side = lambda first, size: F.array_join(F.slice("children", first, size), "")
     for level in range(records.agg(F.max("level")).first()[0] or 1, 0, -1):
         below = FAN_OUT ** (level - 1)
@@ -91,7 +92,7 @@ def _descend(nodes: DataFrame, records: DataFrame, requests: DataFrame) -> DataF
             "tree", F.element_at("children", at + 1).alias("digest"), F.lit(level - 1).alias("level"), "subroot",
             F.array_append("steps", step).alias("steps"), (F.col("place") * FAN_OUT + at).alias("place"), *["way.ask"] * (level == 1))
         if level > 1:
-            nodes = nodes.filter(F.col("level") < level).unionByName(found)
+            nodes = nodes.filter(F.col("level") < level).unionByName(found).checkpoint()
     # A tree of a single leaf has no record.
     single = nodes.filter("level = 0").join(requests, ["tree", "place"])
     return found.select("ask", "subroot", "steps").unionByName(single.select("ask", "subroot", "steps"))

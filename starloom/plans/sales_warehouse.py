@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import parse_date
+from starloom.functions.dates import UNKNOWN_DATE, parse_date
 from starloom.functions.text import UNKNOWN_TEXT, parse_amount, street_name, strict_int
 from starloom.operators.analysis import top_k
 from starloom.operators.quality import check_references, check_unique
@@ -195,6 +195,25 @@ def load_daily_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.mart_fact().select(*M.FACT_COLUMNS)
 
 
+def fact_month_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months of the daily fact each file's sales change, with the month's totals before and after.
+
+    The core keeps every sale with its file, so the state after each of
+    them is a running total: one pass instead of a load for each file.
+    """
+    wh, _ = batchwise_warehouse(spark, data_dir)
+    per_file = (wh.core_sales().groupBy("source", "batch", "load_as_of", F.coalesce("sale_month", F.lit(UNKNOWN_DATE)).alias("sale_month"))
+                .agg(F.count(F.lit(1)).alias("new_sales"), F.coalesce(F.sum("bottles_sold"), F.lit(0)).cast("long").alias("bottles"),
+                     F.sum("sale_dollars").cast("decimal(20,3)").alias("amount")))
+    # A month has at most one row for each file.
+    so_far = Window.partitionBy("sale_month").orderBy("load_as_of", "source", "batch").rowsBetween(Window.unboundedPreceding, 0)
+    after = lambda c: F.sum(c).over(so_far)
+    amount = lambda c: c.cast("decimal(20,3)")
+    return per_file.select(
+        "batch", "sale_month", "new_sales", (after("bottles") - F.col("bottles")).alias("bottles_before"), after("bottles").alias("bottles_after"),
+        amount(after("amount") - F.col("amount")).alias("amount_before"), amount(after("amount")).alias("amount_after"))
+
+
 def most_sold_item(feeds: dict[str, DataFrame]) -> str:
     """The trimmed item id with the most bottles over both feeds."""
     rows = reduce(DataFrame.unionByName, [
@@ -387,6 +406,25 @@ _STAGED_BOTH = f"""(
   SELECT date, category_name, bottles_sold, sale_dollars, state_bottle_cost, store_name
   FROM {_staged_sql('online_feed', FEEDS['online'].names)})"""
 
+DAILY_ITEM_SALES_SQL = f"""
+SELECT coalesce(TRY_CAST(trim(date) AS DATE), DATE '1900-01-01') AS event_dt, coalesce(trim(item_id), 'n.a.') AS item_src_id,
+       coalesce(trim(promo_id), 'n.a.') AS promo_src_id, CAST(coalesce(sum(CAST(trim(bottles_sold) AS INTEGER)), 0) AS BIGINT) AS bottles_sold,
+       CAST(sum({_amount_sql('sale_dollars', 'DECIMAL(15,3)')}) AS DECIMAL(20,3)) AS sale_amt_usd,
+       CAST(sum({_amount_sql('volume_sold_liters', 'DECIMAL(12,3)')}) AS DECIMAL(20,3)) AS volume_sold_ltr
+FROM {_STAGED_BOTH} GROUP BY 1, 2, 3
+"""
+
+FACT_MONTH_REWRITES_SQL = f"""
+WITH per_file AS (
+  SELECT feed_file AS batch, regexp_extract(feed_file, '[0-9]{{8}}') AS day, coalesce(date_trunc('month', TRY_CAST(trim(date) AS DATE)), DATE '1900-01-01') AS sale_month,
+         count(*) AS n, coalesce(sum(CAST(trim(bottles_sold) AS INTEGER)), 0) AS b, sum({_amount_sql('sale_dollars', 'DECIMAL(15,3)')}) AS a
+  FROM {_STAGED_BOTH} GROUP BY 1, 2, 3)
+SELECT batch, CAST(sale_month AS DATE) AS sale_month, CAST(n AS BIGINT) AS new_sales,
+       CAST(sum(b) OVER w - b AS BIGINT) AS bottles_before, CAST(sum(b) OVER w AS BIGINT) AS bottles_after,
+       CAST(sum(a) OVER w - a AS DECIMAL(20,3)) AS amount_before, CAST(sum(a) OVER w AS DECIMAL(20,3)) AS amount_after
+FROM per_file WINDOW w AS (PARTITION BY sale_month ORDER BY day, batch ROWS UNBOUNDED PRECEDING)
+"""
+
 SALES_BY_YEAR_QUARTER_CATEGORY_SQL = f"""
 SELECT CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, category_name,
        CAST(coalesce(sum(b), 0) AS BIGINT) AS bottles, CAST(sum(amt) AS DECIMAL(20,3)) AS revenue,

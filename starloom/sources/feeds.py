@@ -105,7 +105,7 @@ CSV_OPTIONS = {"header": "true", "enforceSchema": "true", "mode": "FAILFAST", "e
                "columnPruning": "false"}
 
 
-def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str | list[str], spec: FeedSpec) -> DataFrame:
     """Read weekly CSV files with the fixed all-text schema.
 
     Columns are bound by position (the header is skipped, not trusted), and

@@ -381,7 +381,7 @@ def load_items(existing: DataFrame, rows: DataFrame, categories: DataFrame,
     fine = r.groupBy("src_sys", "src_ent", "item_src_id", *LOAD, "_d").agg(
         F.min(F.struct(*[F.col(c) for c in spec_cols])).alias("_row"))
     cur = fine.groupBy("src_sys", "src_ent", "item_src_id", *LOAD).agg(
-        F.max_by(F.col("_row"), F.col("_d")).alias("_row"))
+        F.max(F.struct("_d", "_row"))["_row"].alias("_row"))  # rows without a date come last, but count
     cur = cur.select(
         F.col("src_sys").alias("ta_source_system"), F.col("src_ent").alias("ta_source_entity"),
         "item_src_id", *LOAD,

@@ -250,13 +250,21 @@ def fact_rows(sales: DataFrame, dates: DataFrame, core_items: DataFrame, mart_it
 MEASURES = ["fct_bottles_sold_qty", "fct_sale_amt_usd", "fct_volume_sold_ltr", "fct_profit_amt_usd"]
 
 
-def changed_groups(new: DataFrame, old: DataFrame | None) -> DataFrame:
-    """Fact groups that are new or whose totals differ from the stored ones,
-    with their ``sale_month``."""
-    if old is None:
-        return new.select(*FACT_KEY, "sale_month")
-    o = old.select(*FACT_KEY, F.lit(True).alias("_stored"), *[F.col(m).alias(f"_o_{m}") for m in MEASURES])
-    j = new.join(o, FACT_KEY, "left")
-    differs = F.col("_stored").isNull() | changed([F.col(m) for m in MEASURES],
-                                                          [F.col(f"_o_{m}") for m in MEASURES])
-    return j.filter(differs).select(*FACT_KEY, "sale_month")
+def add_to_groups(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Fact groups after the totals of ``new`` sales are added to the stored ones.
+
+    ``changed`` marks new groups and those whose totals change; the others keep
+    their insert date.
+    """
+    adds = reduce(lambda a, b: a | b, [F.coalesce(F.col(m), F.lit(0)) != 0 for m in MEASURES])
+    rows = new.select(*FACT_COLUMNS, "sale_month", F.lit(None).cast("date").alias("_since"), adds.alias("_adds"))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(
+            *FACT_COLUMNS, "sale_month", F.col("ta_insert_dt").alias("_since"), F.lit(False).alias("_adds")))
+    types = {f.name: f.dataType for f in new.schema}
+    total = rows.groupBy(*FACT_KEY, "date_id", "sale_month").agg(
+        *[F.sum(m).cast(types[m]).alias(m) for m in MEASURES], F.max("ta_insert_dt").alias("_now"),
+        F.max("_since").alias("_since"), F.bool_or("_adds").alias("_adds"))
+    differs = F.col("_since").isNull() | F.col("_adds")
+    return (total.withColumn("ta_insert_dt", F.when(differs, F.col("_now")).otherwise(F.col("_since")))
+            .select(*FACT_COLUMNS, "sale_month", differs.alias("changed")))

@@ -324,46 +324,58 @@ class Warehouse:
         raise ValueError(step)
 
     def _load_fact(self, as_of: dt.date) -> int:
-        """Rebuild the months that received new core sales; rewrite only the
-        months whose totals changed."""
+        """Add the sales of new batches to the fact; only months with new sales are read and rewritten.
+
+        The new groups are written aside with the names of their batches
+        before they replace the months, so a load that stops in between is
+        finished from there and no sale is added twice.
+        """
+        self._finish_rewrite()
         sales, listed = self.core_sales(), self.store.read_appended("core/sale_months")
         if listed is None:
             return 0
         done = self.store.read_appended("mart/batches")
-        fresh = listed if done is None else listed.join(done, ["source", "batch"], "left_anti")
-        # The touched months: at most one per calendar month of sales.
+        fresh = (listed if done is None else listed.join(done, ["source", "batch"], "left_anti")).distinct().persist()
+        # The touched months: at most one per calendar month of sales. File names: the first and last of each feed.
         months = [r[0] for r in fresh.select("sale_month").distinct().collect()]
+        names = fresh.groupBy("source").agg(F.min("batch").alias("first"), F.max("batch").alias("last")).collect()
         if not months:
+            fresh.unpersist()
             return 0
-        touched = sales.filter(_in_months(months))
-        new = M.fact_rows(touched, self.core_table("dates"), self.core_table("items"), self.mart_table("items"),
-                          self.mart_table("vendors"), self.mart_table("stores"), self.mart_table("promotions"),
-                          as_of).persist()
-        old_all = self.mart_fact()
-        old = old_all.filter(_in_months(months)) if old_all is not None else None
-        diff = M.changed_groups(new, old).persist()
-        n_changed = diff.count()
-        redo = [r[0] for r in diff.select("sale_month").distinct().collect()]
-        if redo:
-            rewrite = new.filter(F.col("sale_month").isin(redo))
-            keep_dates = rewrite
-            if old is not None:
-                # Unchanged groups keep their insert date.
-                o = old.select(*M.FACT_KEY, *[F.col(m).alias(f"_o_{m}") for m in M.MEASURES],
-                               F.col("ta_insert_dt").alias("_o_ins"))
-                same = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col(f"_o_{m}")) for m in M.MEASURES])
-                keep_dates = (rewrite.join(o, M.FACT_KEY, "left")
-                              .withColumn("ta_insert_dt", F.when(F.col("_o_ins").isNotNull() & same,
-                                                                 F.col("_o_ins")).otherwise(F.col("ta_insert_dt")))
-                              .select(*M.FACT_COLUMNS, "sale_month"))
-            staged_fact = self.store.path(f"mart/_fact_rewrite/{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}")
-            keep_dates.write.parquet(staged_fact)
-            self.store.replace_partitions("mart/fact", self.spark.read.parquet(staged_fact), ["sale_month"])
-        self.store.append("mart/batches", fresh.select("source", "batch").distinct())
-        new.unpersist()
-        diff.unpersist()
+        # Each load wrote files of its own: the range of names skips those of earlier loads.
+        within = reduce(lambda a, b: a | b, [(F.col("source") == r["source"]) & F.col("batch").between(r["first"], r["last"]) for r in names])
+        batches = fresh.select("source", "batch").distinct()
+        new = M.fact_rows(sales.filter(_in_months(months) & within).join(batches, ["source", "batch"], "left_semi"),
+                          self.core_table("dates"), self.core_table("items"), self.mart_table("items"),
+                          self.mart_table("vendors"), self.mart_table("stores"), self.mart_table("promotions"), as_of)
+        old = self.mart_fact()
+        stored = None if old is None else old.filter(_in_months(months))
+        run = f"mart/rewrites/{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
+        self.store.append(f"{run}/groups", M.add_to_groups(stored, new))
+        self.store.append(f"{run}/batches", batches)
+        fresh.unpersist()
+        n_changed = self._apply_rewrite(run)
+        self.store.drop(run)
         return n_changed
 
+    def _apply_rewrite(self, run: str) -> int:
+        """Replace the months that changed, then note the batches as done. Doing it twice changes nothing."""
+        groups = self.store.read_appended(f"{run}/groups")
+        per_month = groups.filter("changed").groupBy("sale_month").count().collect()
+        if per_month:
+            redo = groups.filter(F.col("sale_month").isin([r["sale_month"] for r in per_month])).drop("changed")
+            self.store.replace_partitions("mart/fact", redo, ["sale_month"])
+        self.store.append("mart/batches", self.store.read_appended(f"{run}/batches"))
+        return sum(r["count"] for r in per_month)
+
+    def _finish_rewrite(self) -> None:
+        """Finish the rewrite that a stopped load left behind, if its groups were complete."""
+        run, done = self.store.last_complete("mart/rewrites", "batches"), self.store.read_appended("mart/batches")
+        if run:
+            batches = self.store.read_appended(f"{run}/batches")
+            if done is None or not batches.join(done, ["source", "batch"], "left_anti").isEmpty():
+                self._apply_rewrite(run)
+
     def _calendar_range(self) -> tuple[dt.date, dt.date]:
         dates = self.core_table("dates").filter(F.col("date_id") > 0).agg(F.min("date_dt"), F.max("date_dt")).first()
         lo, hi = dates[0], dates[1]

@@ -97,3 +97,14 @@ class TableStore:
         """Overwrite only the partitions present in ``df`` (dynamic overwrite)."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
+
+    # -- folders of a single run
+    def last_complete(self, name: str, part: str) -> str | None:
+        """The newest folder below ``name`` whose table ``part`` was written to the end."""
+        runs = [f"{name}/{c}" for c in sorted(self._children(self.path(name)))]
+        return next((r for r in reversed(runs) if self._exists(f"{self.path(r)}/{part}/_SUCCESS")), None)
+
+    def drop(self, name: str) -> None:
+        """Remove a folder that the calling run wrote itself."""
+        fs, p = self._fs_path(self.path(name))
+        fs.delete(p, True)

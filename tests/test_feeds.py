@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,14 +45,21 @@ def test_stream_loads_plain_files_and_resumes(spark, tmp_path):
     assert {(r.batch, r["count"]) for r in staged.groupBy("batch").count().collect()} == {("online_20240108.csv", 2), ("online_20240115.csv", 1)}
 
 
-def test_fact_group_without_bottles_is_not_marked_as_changed(spark):
-    row = {name: 1 for name in mart.FACT_KEY if name != "event_dt"} | {"event_dt": dt.date(2024, 1, 1), "sale_month": dt.date(2024, 1, 1)}
-    values = row | {m: (None if "bottles" in m else 2.0) for m in mart.MEASURES}
-    fields = ", ".join(f"{k} {'date' if isinstance(v, dt.date) else 'double' if k in mart.MEASURES else 'long'}" for k, v in values.items())
-    stored = spark.createDataFrame([tuple(values.values())], fields)
-    assert mart.changed_groups(stored, stored).count() == 0
-    assert mart.changed_groups(stored, stored.limit(0)).count() == 1
-    assert mart.changed_groups(stored.withColumn("fct_sale_amt_usd", F.lit(3.0)), stored).count() == 1
+def test_sales_add_to_fact_groups(spark):
+    def groups(rows):
+        keys = {name: "long" for name in mart.FACT_KEY if name != "event_dt"}
+        types = {"event_dt": "date", "sale_month": "date", "ta_insert_dt": "date", "date_id": "long", **keys,
+                 "fct_bottles_sold_qty": "int", **{m: "decimal(15,3)" for m in mart.MEASURES[1:]}}
+        data = [(dt.date(2024, 1, day), dt.date(2024, 1, 1), dt.date(2024, 2, since), 20240100 + day, 1, 1, 1, 1, bottles, *[Decimal(x) for x in sums])
+                for day, since, bottles, sums in rows]
+        return spark.createDataFrame(data, ", ".join(f"{k} {v}" for k, v in types.items()))
+
+    # Stored on February 1; new sales come on February 2: none for day 1, an empty one for day 2.
+    stored = groups([(1, 1, None, (2, 1, 1)), (2, 1, 5, (2, 1, 1)), (3, 1, 5, (2, 1, 1))])
+    new = groups([(2, 2, None, (0, 0, 0)), (3, 2, 1, (4, 0, -1)), (4, 2, 0, (0, 0, 0))])
+    found = {r.date_id % 100: (r.changed, r.ta_insert_dt.day, r.fct_bottles_sold_qty, int(r.fct_sale_amt_usd), int(r.fct_profit_amt_usd)) for r in mart.add_to_groups(stored, new).collect()}
+    assert found == {1: (False, 1, None, 2, 1), 2: (False, 1, 5, 2, 1), 3: (True, 2, 6, 6, 0), 4: (True, 2, 0, 0, 0)}
+    assert mart.add_to_groups(None, new).filter("changed").count() == 3
 
 
 def test_search_of_repeated_unknown_and_empty_lines(spark):

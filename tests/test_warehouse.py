@@ -220,3 +220,44 @@ def test_integrity_checks_pass_on_a_load_and_find_planted_faults(loaded):
     got = {(r.table_name, r.check_name, r.columns): r.violations for r in integrity_checks(bad).collect()}
     faults = {k: v for k, v in got.items() if v}
     assert faults == {("core.vendors", "unique", "vendor_id"): 1, ("core.sales", "reference", "store_id"): 1}
+
+
+def test_file_with_only_undated_rows_of_an_item_opens_no_version(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.stage({"offline": feed_rows(spark, OFFLINE, [
+        {"feed_file": "offline_20220103.csv"}, {"feed_file": "offline_20220110.csv", "date": None, "bottles_sold": "7"},
+        {"feed_file": "offline_20220110.csv", "date": None, "item_id": "9", "bottles_sold": "1"}])})
+    wh.load_core()
+    items = wh.core_table("items").filter("item_id > 0").collect()
+    assert sorted((r.item_src_id, r.item_name, str(r.state_bottle_cost), r.ta_is_active) for r in items) == [
+        ("777", "Vodka 750", "10.00", "Y"), ("9", "Vodka 750", "10.00", "Y")]
+    wh.load_mart(dt.date(2022, 1, 10))
+    # 30.00 for seven bottles that cost 10.00 each.
+    assert sorted((r.fct_bottles_sold_qty, str(r.fct_profit_amt_usd)) for r in wh.mart_fact().collect()) == [(1, "20.000"), (2, "10.000"), (7, "-40.000")]
+
+
+def test_fact_load_that_stops_is_finished_without_adding_twice(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path))
+    total = lambda: sorted((r.event_dt, r.fct_bottles_sold_qty) for r in wh.mart_fact().collect())
+
+    def load(day, **row):
+        wh.stage({"offline": feed_rows(spark, OFFLINE, [{"feed_file": f"offline_202201{day}.csv", **row}])})
+        wh.load_core()
+        wh.load_mart(dt.date(2022, 1, int(day)))
+
+    load("03")
+    append = wh.store.append
+
+    def stop(name, *args, **kwargs):
+        if name == "mart/batches":
+            raise OSError("stopped on purpose")
+        append(name, *args, **kwargs)
+
+    monkeypatch.setattr(wh.store, "append", stop)
+    with pytest.raises(StepFailed):  # the months are replaced, but the file isn't noted as done
+        load("10", bottles_sold="3")
+    monkeypatch.undo()
+    load("17", bottles_sold="4", date="2022-01-16")
+    assert total() == [(dt.date(2022, 1, 3), 5), (dt.date(2022, 1, 16), 4)]
+    wh.load_mart(dt.date(2022, 1, 18))
+    assert total() == [(dt.date(2022, 1, 3), 5), (dt.date(2022, 1, 16), 4)]

@@ -399,11 +399,13 @@ def _amount_sql(col: str, dec: str) -> str:
             f"ELSE replace(trim({col}), ',', '') END AS {dec}), 0)")
 
 
+_STAGED_COLUMNS = ("date, category_name, bottles_sold, sale_dollars, volume_sold_liters, state_bottle_cost, "
+                   "store_name, item_id, promo_id, feed_file")
 _STAGED_BOTH = f"""(
-  SELECT date, category_name, bottles_sold, sale_dollars, state_bottle_cost, store_name
+  SELECT {_STAGED_COLUMNS}
   FROM {_staged_sql('offline_feed', FEEDS['offline'].names)}
   UNION ALL
-  SELECT date, category_name, bottles_sold, sale_dollars, state_bottle_cost, store_name
+  SELECT {_STAGED_COLUMNS}
   FROM {_staged_sql('online_feed', FEEDS['online'].names)})"""
 
 DAILY_ITEM_SALES_SQL = f"""

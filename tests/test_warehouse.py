@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans.sales_warehouse import REFERENCES, UNIQUE_KEYS, integrity_checks
 from starloom.sources.feeds import OFFLINE, ONLINE
+from starloom.streaming.warehouse_stream import run_warehouse_load
 from starloom.warehouse.pipeline import StepFailed, Warehouse, _in_months
 from starloom.warehouse.staging import new_staged_rows
 
@@ -261,3 +262,26 @@ def test_fact_load_that_stops_is_finished_without_adding_twice(spark, tmp_path,
     assert total() == [(dt.date(2022, 1, 3), 5), (dt.date(2022, 1, 16), 4)]
     wh.load_mart(dt.date(2022, 1, 18))
     assert total() == [(dt.date(2022, 1, 3), 5), (dt.date(2022, 1, 16), 4)]
+
+
+def test_stream_stopped_between_core_and_mart_goes_on(spark, tmp_path, monkeypatch):
+    def arrive(name, **row):
+        spec = OFFLINE if name.startswith("offline") else ONLINE
+        values = [str(({**BASE, **row}.get(c)) or "") for c in spec.names]
+        (tmp_path / "files").mkdir(exist_ok=True)
+        (tmp_path / "files" / name).write_text("\n".join([",".join(spec.names), ",".join(values)]) + "\n")
+
+    load_mart = Warehouse.load_mart
+    run = lambda: run_warehouse_load(spark, str(tmp_path / "files"), str(tmp_path / "warehouse"), files_per_load=2)
+    arrive("offline_20220103.csv")
+    arrive("online_20220103.csv", promo_id="", bottles_sold="3")
+    monkeypatch.setattr(Warehouse, "load_mart", lambda self, as_of: load_mart(self, as_of, fail_on="fact"))
+    with pytest.raises(Exception, match="fact"):
+        run()
+    stopped = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert stopped.core_sales().count() == 2 and stopped.mart_fact() is None
+    monkeypatch.undo()
+    arrive("offline_20220110.csv", bottles_sold="4")  # a late sale
+    day = dt.date(2022, 1, 3)
+    # An empty promotion id is no promotion.
+    assert sorted(map(tuple, run().select("event_dt", "item_src_id", "promo_src_id", "bottles_sold").collect())) == [(day, "777", "5", 6), (day, "777", "n.a.", 3)]

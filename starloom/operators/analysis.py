@@ -292,3 +292,51 @@ def apply_values(df: DataFrame, cols: list[str], fn, return_type: str = "double"
     """
     udf = F.pandas_udf(fn, return_type)
     return df.withColumns({c: udf(F.col(c)) for c in cols})
+
+
+def apply_to_each_value(df: DataFrame, cols: list[str], fn) -> DataFrame:
+    """Replace each value of ``cols`` by ``fn(value)`` as a double.
+
+    ``fn`` is any function of one value. Nulls stay null and never reach it. If
+    it fails on a value, the job fails. Values travel in Arrow batches.
+    """
+    each = F.udf(lambda value: None if value is None else float(fn(value)), "double", useArrow=True)
+    return df.withColumns({c: each(F.col(c)) for c in cols})
+
+
+# Types that a column of text can have, from the strictest on.
+_WHOLE = r"^[+-]?[0-9]+$"
+_NUMBER = r"^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+
+
+def text_type(value: Column) -> Column:
+    """Aggregate: the type that all values of a column written as text have; nulls don't count.
+
+    ``bigint``, ``double`` or ``boolean``; ``string`` for all else and for a column without values.
+    """
+    whole = F.when(value.isNotNull(), value.rlike(_WHOLE) & value.try_cast("bigint").isNotNull())
+    return (F.when(F.bool_and(whole), "bigint").when(F.bool_and(value.rlike(_NUMBER)), "double")
+            .when(F.bool_and(value.isin("true", "false")), "boolean").otherwise("string"))
+
+
+def compare_copies(table: DataFrame, copies: dict[str, DataFrame]) -> DataFrame:
+    """``copy, column, text_type, rows, nulls, distinct_values, lost`` for each copy of a table.
+
+    All tables come as ``column, value`` with values as text. ``lost`` counts the
+    table's values, repeats and nulls included, that a copy's column lacks. Equal
+    values are counted before they meet, and all copies share one shuffle.
+    """
+    marked = [df.select("column", "value", F.lit(name).alias("of")) for name, df in {"": table, **copies}.items()]
+    n = {name: F.count_if(F.col("of") == name).alias(f"n{i}") for i, name in enumerate(["", *copies])}
+    values = reduce(DataFrame.unionAll, marked).groupBy("column", "value").agg(*n.values())
+
+    def of(i: int, name: str) -> Column:
+        held = F.col(f"n{i}")
+        value = F.when(held > 0, F.col("value"))
+        return F.struct(
+            F.lit(name).alias("copy"), text_type(value).alias("text_type"), F.sum(held).alias("rows"),
+            F.sum(F.when(F.col("value").isNull(), held).otherwise(0)).alias("nulls"), F.count(value).alias("distinct_values"),
+            F.sum(F.greatest(F.col("n0") - held, F.lit(0))).alias("lost"))
+
+    found = values.groupBy("column").agg(F.array(*[of(i, name) for i, name in enumerate(copies, 1)]).alias("copies"))
+    return found.select("column", F.explode("copies").alias("c")).select("c.copy", "column", "c.text_type", "c.rows", "c.nulls", "c.distinct_values", "c.lost")

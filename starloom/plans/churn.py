@@ -8,6 +8,7 @@ columns.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 
 from starloom.operators import analysis as A
 from starloom.operators.ordinal import with_ordinal
+from starloom.session import new_work_dir
+from starloom.sources import sinks
 from starloom.sources.tables import read_table
 
 PERIODS = ["day", "eve", "night", "intl"]
@@ -55,6 +58,23 @@ FROM subscribers GROUP BY state
 """
 
 
+def cube(value: float) -> float:
+    return value ** 3
+
+
+def apply_value_function(spark: SparkSession, data_dir: str, function: Callable[[float], float] = cube,
+                         columns: tuple[str, ...] = ("total_night_minutes", "total_night_calls", "total_night_charge"),
+                         out_dir: str | None = None) -> DataFrame:
+    """Replace the values of some columns by what the caller's function makes of each.
+
+    The whole changed table is exported as CSV; the result is read from there,
+    so the function sees each value once.
+    """
+    path = f"{out_dir or new_work_dir(spark, 'changed')}/subscribers"
+    sinks.write_csv(A.apply_to_each_value(_subs(spark, data_dir), list(columns), function), path)
+    return sinks.read_csv_text(spark, path).select(F.col("subscriber_id").cast("long"), *[F.col(c).cast("double") for c in columns])
+
+
 def churn_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn percentage per international-plan and voice-mail-plan combination."""
     return churn_rate(_subs(spark, data_dir), ["international_plan", "voice_mail_plan"])

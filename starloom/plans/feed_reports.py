@@ -161,23 +161,23 @@ def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: distinct retail prices, how often the price changed along
     (sale date, price) order, and the first and last sale dates.
 
-    Adjacent equal (date, price) rows never change the price, so the rows
-    reduce to distinct (item, date, price) first; changes are the distinct
-    prices within each date minus one, plus one wherever a date's lowest
-    price differs from the previous date's highest.
+    Rows without a date come last in that order; rows without a price are
+    passed over. Adjacent equal (date, price) rows never change the price, so
+    the rows reduce to distinct (item, date, price) first; changes are the
+    distinct prices within each date minus one, plus one wherever a date's
+    lowest price differs from the last price before it.
     """
     rows = both_feeds(spark, data_dir, ["item_id", "date", "state_bottle_retail"]).select(
         F.trim("item_id").alias("item_id"), parse_date(F.col("date")).alias("d"),
         parse_amount(F.col("state_bottle_retail"), 10, 2, default=None).alias("p"))
-    rows = rows.filter(F.col("item_id").isNotNull() & F.col("d").isNotNull() & F.col("p").isNotNull())
-    per_day = rows.groupBy("item_id", "d").agg(
+    per_day = rows.filter(F.col("item_id").isNotNull()).groupBy("item_id", "d").agg(
         F.count_distinct("p").alias("k"), F.min("p").alias("lo"), F.max("p").alias("hi"),
         F.collect_set("p").alias("ps"))
     # One row per (item, sale day): a window over an item's days is bounded
     # by the calendar, not by the item's row count.
-    prev_hi = F.lag("hi").over(Window.partitionBy("item_id").orderBy("d"))
-    steps = per_day.withColumn("step", (F.col("k") - 1) + F.when(
-        prev_hi.isNotNull() & (prev_hi != F.col("lo")), 1).otherwise(0))
+    before = Window.partitionBy("item_id").orderBy(F.col("d").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    moved = F.last("hi", ignorenulls=True).over(before) != F.col("lo")
+    steps = per_day.withColumn("step", F.greatest(F.col("k") - 1, F.lit(0)) + F.when(moved, 1).otherwise(0))
     return steps.groupBy("item_id").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("ps")))).alias("prices"),
         F.sum("step").cast("long").alias("changes"),
@@ -191,12 +191,13 @@ WITH r AS (
   UNION ALL
   SELECT trim(item_id), CAST(trim(date) AS DATE),
          CAST(replace(trim(state_bottle_retail), ',', '') AS DECIMAL(10,2)) FROM online_feed),
-o AS (SELECT item_id, d, p, lag(p) OVER (PARTITION BY item_id ORDER BY d, p) AS prev
-      FROM r WHERE item_id IS NOT NULL AND d IS NOT NULL AND p IS NOT NULL)
-SELECT item_id, list(DISTINCT p ORDER BY p) AS prices,
-       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> p) AS changes,
+o AS (SELECT item_id, p, lag(p) OVER (PARTITION BY item_id ORDER BY d NULLS LAST, p) AS prev
+      FROM r WHERE p IS NOT NULL),
+c AS (SELECT item_id, list(DISTINCT p ORDER BY p) AS prices, count(*) FILTER (WHERE prev <> p) AS changes
+      FROM o GROUP BY item_id)
+SELECT item_id, coalesce(any_value(prices), []) AS prices, coalesce(any_value(changes), 0) AS changes,
        min(d) AS first_sale, max(d) AS last_sale
-FROM o GROUP BY item_id
+FROM r LEFT JOIN c USING (item_id) WHERE item_id IS NOT NULL GROUP BY item_id
 """
 
 

@@ -15,11 +15,31 @@ from pyspark.sql import functions as F
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
+# Nulls are written as \N, so empty text stays apart from them. Everything is quoted, and quotes are doubled.
+_CSV = {"header": True, "nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+ROWS_PER_CSV_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    df.write.mode(mode).option("header", True).csv(path)
+    """CSV with a header that :func:`read_csv_text` reads back without loss.
+
+    A text that looks like the mark for null gets one more backslash. Files
+    have a bounded number of rows, because line breaks in values keep readers
+    from splitting a file.
+    """
+    text = [c for c, kind in df.dtypes if kind == "string"]
+    marked = df.withColumns({c: F.when(F.col(c).rlike(r"^\\+N$"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)) for c in text})
+    (marked.write.mode(mode).options(**_CSV).option("quoteAll", True).option("emptyValue", "")
+     .option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(path))
     return path
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of :func:`write_csv` as text, as they were before."""
+    df = spark.read.options(**_CSV).option("multiLine", True).csv(path)
+    return df.select([F.when(F.col(f"`{c}`").rlike(r"^\\{2,}N$"), F.substr(F.col(f"`{c}`"), F.lit(2))).otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns])
+
+
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """JSON lines, one object per row."""
     df.write.mode(mode).json(path)

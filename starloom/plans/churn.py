@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from starloom.operators import analysis as A
 from starloom.operators.ordinal import with_ordinal
+from starloom.operators.prediction import cross_fitted
 from starloom.session import new_work_dir
 from starloom.sources import sinks
 from starloom.sources.tables import read_table
@@ -75,6 +76,15 @@ def apply_value_function(spark: SparkSession, data_dir: str, function: Callable[
     return sinks.read_csv_text(spark, path).select(F.col("subscriber_id").cast("long"), *[F.col(c).cast("double") for c in columns])
 
 
+def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each subscriber is to leave, learned from other subscribers."""
+    numbers = ["account_length", "number_vmail_messages", "customer_service_calls",
+               *[f"total_{p}_{of}" for p in PERIODS for of in ("minutes", "calls", "charge")]]
+    found = cross_fitted(_subs(spark, data_dir), "subscriber_id", "churn", numbers,
+                         ["state", "area_code", "international_plan", "voice_mail_plan"])
+    return found.withColumnRenamed("probability", "churn_probability")
+
+
 def churn_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn percentage per international-plan and voice-mail-plan combination."""
     return churn_rate(_subs(spark, data_dir), ["international_plan", "voice_mail_plan"])

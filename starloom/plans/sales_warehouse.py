@@ -144,6 +144,25 @@ def conform_store_keys(spark: SparkSession, data_dir: str, root: str | None = No
     return wh.store.write("core/keymap", km)
 
 
+def load_core_keymap_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The cross-feed store key map as it stands after each delivered file, written as a table.
+
+    Entries never change once they are in the map, so one pass finds the file
+    that brought each of them, and each file's map holds those of all files up
+    to it.
+    """
+    feeds = read_feeds(spark, data_dir)
+    files = reduce(DataFrame.unionByName, [df.select(F.col("feed_file").alias("batch")).distinct() for df in feeds.values()])
+    # One row for each delivered file.
+    numbered = files.select("batch", F.row_number().over(Window.orderBy(file_date(F.col("batch")), "batch")).alias("number")).checkpoint()
+    entries = C.update_keymap(None, C.sales_rows({n: prepare_batch_rows(df, FEEDS[n]) for n, df in feeds.items()}))
+    since = entries.join(numbered, entries["load_batch"] == numbered["batch"]).select(
+        "source_system", "store_src_id", "store_name", "store_id", F.explode(F.sequence("number", F.lit(numbered.count()))).alias("number"))
+    store = Warehouse(spark, root or new_work_dir(spark, "keymap-history")).store
+    columns = ["batch", "source_system", "store_src_id", "store_name", "store_id"]
+    return store.write("core/keymap_history", since.join(numbered, "number").select(columns))
+
+
 # --- batch-by-batch core and the mart ------------------------------------------
 
 def load_core_items_scd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,6 +391,27 @@ def sales_by_year_quarter_category(spark: SparkSession, data_dir: str) -> DataFr
         F.sum(F.col("amt") - F.col("cost") * F.coalesce("b", F.lit(0))).cast(money).alias("profit"))
 
 
+def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offline bottles, revenue and active stores by year, county and city, with subtotals.
+
+    A city's county is the greatest one that any row of the feed gives it. Sales
+    are summed per store and city first, so the levels are made from few rows
+    and a store still counts once at each.
+    """
+    feed = read_feeds(spark, data_dir)["offline"]
+    unknown = F.lit(UNKNOWN_TEXT)
+    county = feed.groupBy(F.trim("city_id").alias("city_id")).agg(F.max(F.trim("county_id")).alias("county_id")).filter("city_id is not null")
+    sales = new_staged_rows(None, feed, FEEDS["offline"]).groupBy(
+        F.coalesce(F.year(parse_date(F.col("date"))), F.lit(-1)).alias("year"), F.trim("city_id").alias("city_id"), F.trim("store_id").alias("store")).agg(
+        F.coalesce(F.sum(strict_int(F.col("bottles_sold"))), F.lit(0)).alias("bottles"), F.sum(parse_amount(F.col("sale_dollars"), 15, 3)).alias("revenue"))
+    placed = sales.join(county, "city_id", "left").withColumns({c: F.coalesce(c, unknown) for c in ("county_id", "city_id")})
+    # The grouping id has a bit for each column that a level sums over.
+    level = F.element_at(F.create_map(*[F.lit(x) for x in (0, "city", 1, "county", 3, "year", 7, "total")]), F.grouping_id().cast("int"))
+    return placed.rollup("year", "county_id", "city_id").agg(
+        level.alias("level"), F.sum("bottles").cast("long").alias("bottles"), F.sum("revenue").cast("decimal(20,3)").alias("revenue"),
+        F.count_distinct("store").alias("stores")).select("level", "year", "county_id", "city_id", "bottles", "revenue", "stores")
+
+
 def top_stores_by_revenue(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` conformed stores (same name after trim and upper-casing)
     with the highest revenue over the staged rows of both feeds."""
@@ -408,6 +448,17 @@ _STAGED_BOTH = f"""(
   SELECT {_STAGED_COLUMNS}
   FROM {_staged_sql('online_feed', FEEDS['online'].names)})"""
 
+SALES_BY_GEOGRAPHY_SQL = f"""
+WITH county AS (SELECT trim(city_id) AS city, max(trim(county_id)) AS county FROM offline_feed WHERE city_id IS NOT NULL GROUP BY 1),
+s AS (SELECT coalesce(year(TRY_CAST(trim(date) AS DATE)), -1) AS year, coalesce(county, 'n.a.') AS county_id, coalesce(trim(city_id), 'n.a.') AS city_id,
+             trim(store_id) AS store, coalesce(CAST(trim(bottles_sold) AS INTEGER), 0) AS b, {_amount_sql('sale_dollars', 'DECIMAL(15,3)')} AS a
+      FROM {_staged_sql('offline_feed', FEEDS['offline'].names)} LEFT JOIN county ON trim(city_id) = city)
+SELECT CASE GROUPING(year, county_id, city_id) WHEN 0 THEN 'city' WHEN 1 THEN 'county' WHEN 3 THEN 'year' ELSE 'total' END AS level,
+       CAST(year AS INTEGER) AS year, county_id, city_id, CAST(sum(b) AS BIGINT) AS bottles, CAST(sum(a) AS DECIMAL(20,3)) AS revenue,
+       count(DISTINCT store) AS stores
+FROM s GROUP BY ROLLUP (year, county_id, city_id)
+"""
+
 DAILY_ITEM_SALES_SQL = f"""
 SELECT coalesce(TRY_CAST(trim(date) AS DATE), DATE '1900-01-01') AS event_dt, coalesce(trim(item_id), 'n.a.') AS item_src_id,
        coalesce(trim(promo_id), 'n.a.') AS promo_src_id, CAST(coalesce(sum(CAST(trim(bottles_sold) AS INTEGER)), 0) AS BIGINT) AS bottles_sold,

@@ -310,9 +310,10 @@ def update_keymap(existing: DataFrame | None, rows: DataFrame) -> DataFrame:
     Stores whose names are equal after trimming and upper-casing share a
     conformed id. Known names keep their id; new names get ids above the
     highest, in order of first load batch, then name. In one load of
-    everything this is a dense ranking of the names from 1.
+    everything this is a dense ranking of the names from 1. Rows without a
+    name map nothing.
     """
-    r = rows.filter(F.col("store_id").isNotNull()).select(
+    r = rows.filter(F.col("store_id").isNotNull() & F.col("store_name").isNotNull()).select(
         F.col("src_sys").alias("source_system"), F.col("src_ent").alias("source_table"),
         strict_int(F.col("store_id")).alias("store_src_id"), F.trim("store_name").alias("n"), *LOAD)
     per = r.groupBy("source_system", "source_table", "store_src_id", *LOAD).agg(F.min("n").alias("store_name"))

@@ -14,7 +14,7 @@ from starloom.plans import churn, feed_reports, houses, sales_warehouse, trainee
 
 JOBS = {
     "sales_by_year_quarter_category": sales_warehouse, "top_stores_by_revenue": sales_warehouse,
-    "fact_month_rewrites": sales_warehouse,
+    "fact_month_rewrites": sales_warehouse, "sales_by_geography": sales_warehouse,
     "merge_channel_totals": feed_reports, "sum_volume_text": feed_reports,
     "store_type_channel_combinations": feed_reports, "monthly_revenue_by_channel": feed_reports,
     "late_sales_report": feed_reports, "item_price_changes": feed_reports,

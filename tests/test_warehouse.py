@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans.sales_warehouse import REFERENCES, UNIQUE_KEYS, integrity_checks
+from starloom.plans.sales_warehouse import REFERENCES, UNIQUE_KEYS, integrity_checks, load_core_keymap_history
 from starloom.sources.feeds import OFFLINE, ONLINE
 from starloom.streaming.warehouse_stream import run_warehouse_load
 from starloom.warehouse.pipeline import StepFailed, Warehouse, _in_months
@@ -285,3 +285,27 @@ def test_stream_stopped_between_core_and_mart_goes_on(spark, tmp_path, monkeypat
     day = dt.date(2022, 1, 3)
     # An empty promotion id is no promotion.
     assert sorted(map(tuple, run().select("event_dt", "item_src_id", "promo_src_id", "bottles_sold").collect())) == [(day, "777", "5", 6), (day, "777", "n.a.", 3)]
+
+
+def test_key_map_history_equals_maps_made_file_by_file(spark, tmp_path):
+    stores = {  # file: store id and name
+        "offline_20220103.csv": [("10", "Oak"), ("11", " Elm"), ("11", "Elm B"), ("12", None), (None, "Ash")],
+        "online_20220103.csv": [("510", "OAK "), ("511", "Birch")],
+        "offline_20220110.csv": [("12", "ash"), ("10", "Aspen"), ("13", "birch")],
+        "online_20220117.csv": [("512", "Ash")], "offline_20220124.csv": [(None, None)]}
+    rows = {spec.name: [{"feed_file": f, "store_id": i, "store_name": n, "item_id": str(k)} for f, named in stores.items() if f.startswith(spec.name)
+                        for k, (i, n) in enumerate(named)] for spec in (OFFLINE, ONLINE)}
+    for spec in (OFFLINE, ONLINE):
+        feed_rows(spark, spec, rows[spec.name]).write.parquet(f"{tmp_path}/tables/{spec.name}_feed.parquet")
+    found = load_core_keymap_history(spark, f"{tmp_path}/tables", f"{tmp_path}/maps").collect()
+    entries, ids, expected = {}, {}, set()
+    for name in sorted(stores, key=lambda f: (f.split("_")[1], f)):
+        new = {}
+        for number, store in sorted((i, n.strip()) for i, n in stores[name] if i and n):
+            if (name[:2], number) not in entries:
+                new.setdefault((name[:2], number), store)
+        for store in sorted({n.upper() for n in new.values()} - set(ids)):
+            ids[store] = len(ids) + 1
+        entries |= new
+        expected |= {(name, feed, int(i), store, ids[store.upper()]) for (feed, i), store in entries.items()}
+    assert {(r.batch, r.source_system[3:5], r.store_src_id, r.store_name, r.store_id) for r in found} == expected and len(found) == len(expected)

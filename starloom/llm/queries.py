@@ -67,7 +67,10 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 1024."""
     documents = _documents(spark, data_dir)
-    examples = documents.filter(F.length("text") <= 10_000).orderBy(F.xxhash64("doc_id")).limit(4000).select("text").toPandas()["text"].tolist()
+    # About so many examples, however large the table; a fixed draw from the ids picks them.
+    share = 4000 / max(documents.count(), 1)
+    drawn = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 < share
+    examples = documents.filter((F.length("text") <= 10_000) & drawn).select("text").toPandas()["text"].tolist()
     counted = documents.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         token_counts.count_tokens(F.col("text"), tokenizer("byte_bpe_50k.json"), examples).alias("n_tokens"))

@@ -53,10 +53,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    file = tokenizer("byte_bpe_50k.json")
-    ids = _documents(spark, data_dir).select("doc_id", token_ids.encode(F.col("text"), file).alias("ids"))
-    decoded = token_ids.decode(F.col("ids"), file)
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"))
+    both = token_ids.round_trip(F.col("text"), tokenizer("byte_bpe_50k.json"))
+    found = _documents(spark, data_dir).select("doc_id", both.alias("both")).select("doc_id", "both.*")
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

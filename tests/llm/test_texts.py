@@ -50,6 +50,9 @@ def test_ids_round_trip_and_counts(spark):
     for i, ids in enumerate(expected("byte_bpe_50k.json", texts)):
         assert np.frombuffer(out[i].ids, "<u4").tolist() == ids
         assert (out[i].n, out[i].back) == (len(ids), texts[i] or "")
+    both = rows.select("doc_id", token_ids.round_trip(F.col("text"), name).alias("both")).select("doc_id", "both.*")
+    assert {r.doc_id: (r.ids, r.decoded) for r in both.collect()} == {i: (r.ids, r.back) for i, r in out.items()}
+    assert str(both._jdf.queryExecution().executedPlan()).count("ArrowEvalPython") == 1
 
 
 def test_wavelet_matrix_answers_like_a_list():

@@ -212,15 +212,18 @@ def embedding_duplicates(vectors: DataFrame, least_cosine: float = 0.9, recall:
 
     Vectors are linked from ``least_cosine`` on. A component is named by its
     smallest vec_id, and that vector is the one kept. Vectors that are null, zero
-    or hold a null or non-finite number stand alone. Only vectors of one length
-    are compared, and each length has its own index. Equal vectors are searched once.
+    or hold a null or non-finite number stand alone, and so do rows without a vec_id,
+    whose component_id is null. Only vectors of one length are compared, and each
+    length has its own index. Equal vectors are searched once.
     """
-    rows = _as_binary(vectors).checkpoint()
+    unnamed = vectors.filter("vec_id is null").select(F.col("vec_id").cast("long"), F.lit(0).cast("long").alias("n_links"), F.lit(None).cast("long").alias("component_id"), F.lit(True).alias("kept"))
+    # A null would turn a batch's ids into floats, which can't hold large ones.
+    rows = _as_binary(vectors.filter("vec_id is not null")).checkpoint()
     size = F.octet_length("vector")
     sizes = [r["size"] for r in rows.filter("vector is not null").select(size.alias("size")).distinct().orderBy("size").collect()]
     if not sizes:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")).union(unnamed)
     classes = reduce(DataFrame.unionByName, [_links_of_length(rows.filter(size == n), least_cosine, recall) for n in sizes])
     result = rows.join(classes, "vector", "left")
     component = F.coalesce("component_id", "vec_id")
-    return result.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+    return result.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")).union(unnamed)

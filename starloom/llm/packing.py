@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.llm.bpe import BpeTables, RankEncoder, slices
 
@@ -60,7 +61,8 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: i
     Each document's ids end with ``end_id``; a null text has only that. Only
     documents longer than ``capacity`` are cut, into pieces of that length and a
     last one. ``ids`` are little-endian unsigned 32-bit integers. Longer pieces of
-    a batch are placed first, which leaves fewer gaps.
+    a batch are placed first, which leaves fewer gaps. Rows that share a doc_id, or
+    have none, are documents of their own.
     """
     tables = BpeTables.from_file(tokenizer_file)
 
@@ -68,17 +70,20 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: i
         encoder = RankEncoder(tables)
         sequences = OpenSequences(capacity, most_open, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            texts, doc_ids, rows = batch["text"].tolist(), batch["doc_id"].tolist(), []
+            texts, doc_ids, rows = batch["text"].tolist(), list(zip(batch["doc_id"], batch["has_id"], strict=True)), []
             for a, b in slices(texts):
                 ids, counts = encoder.encode(texts[a:b])
                 data, at = ids.astype("<u4").tobytes(), 0
                 for doc_id, n in zip(doc_ids[a:b], counts.tolist(), strict=True):
                     own = data[at : at + 4 * n] + end_id.to_bytes(4, "little")
                     at += 4 * n
-                    rows += [(doc_id, k, start, min(capacity, n + 1 - start), own[4 * start : 4 * (start + capacity)]) for k, start in enumerate(range(0, n + 1, capacity))]
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                    rows += [(*doc_id, k, start, min(capacity, n + 1 - start), own[4 * start : 4 * (start + capacity)]) for k, start in enumerate(range(0, n + 1, capacity))]
+            out = pd.DataFrame(rows, columns=["doc_id", "has_id", "piece", "start", "length", "ids"])
             out = out.iloc[np.argsort(-out["length"].to_numpy(), kind="stable")]
             places = np.array([sequences.place(n) for n in out["length"].tolist()], np.int64).reshape(-1, 2)
-            yield out.assign(sequence_id=places[:, 0], offset=places[:, 1])[["doc_id", "piece", "start", "length", "sequence_id", "offset", "ids"]]
+            yield out.assign(sequence_id=places[:, 0], offset=places[:, 1])[["doc_id", "has_id", "piece", "start", "length", "sequence_id", "offset", "ids"]]
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary")
+    # A null would turn a batch's ids into floats, which can't hold large ones.
+    rows = documents.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("has_id"), "text")
+    pieces = rows.mapInPandas(run, "doc_id long, has_id boolean, piece int, start long, length long, sequence_id long, offset long, ids binary")
+    return pieces.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id"))).drop("has_id")

@@ -7,7 +7,7 @@ stands at a place, how often a token comes before a place, and where its k-th
 occurrence is, without unpacking the rest.
 
 A shard is a Parquet file with one row: its number, the documents' ids and lengths, and the
-planes with their counts of ones.
+planes with their counts of ones. Documents without an id come last; they have a length only.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ class WaveletMatrix:
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 22) -> None:
-    """Encodes ``doc_id, text`` and writes the shards, in ascending doc_id order, to a new folder.
+    """Encodes ``doc_id, text`` and writes the shards, in ascending doc_id order with nulls last, to a new folder.
 
     ``end_id`` follows each document's ids; a null text has only that. A shard
     ends with the document that fills it to ``shard_tokens``.
@@ -132,7 +132,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
         encoder, parts, size = RankEncoder(tables), ([], [], []), 0
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts, doc_ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
+            texts, doc_ids = batch["text"].tolist(), batch["doc_id"].to_numpy()[batch["has_id"]]
             for a, b in slices(texts):
                 ids, counts = encoder.encode(texts[a:b])
                 ids = np.insert(ids, np.cumsum(counts), end_id)
@@ -145,12 +145,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
         if size:
             yield shard(number, *parts)
 
-    rows = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # A null would turn a batch's ids into floats, which can't hold large ones. A hash spreads the texts without an id.
+    order = [F.col("has_id").desc(), F.col("doc_id")]
+    rows = documents.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), F.col("doc_id").isNotNull().alias("has_id"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     rows.mapInPandas(run, SHARD).write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, ids`` of each document; ``start`` counts the ids of all documents before it."""
+    """``doc_id, start, ids`` of each document, null ids included; ``start`` counts the ids of all documents before it."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -158,13 +160,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 data = WaveletMatrix(row.n_tokens, row.planes, row.ones).tokens().astype("<u4").tobytes()
                 ends = np.cumsum(np.frombuffer(row.lengths, "<u4").astype(np.int64))
                 starts = np.concatenate([[0], ends[:-1]])
-                doc_ids = np.frombuffer(row.doc_ids, "<i8")
+                known = np.frombuffer(row.doc_ids, "<i8")
+                doc_ids = np.pad(known, (0, len(ends) - len(known)))
+                has_id = np.arange(len(ends)) < len(known)
                 for k in range(0, len(ends), 2000):
                     own = slice(k, k + 2000)
-                    yield pd.DataFrame({"doc_id": doc_ids[own], "start": row.base + starts[own], "ids": [data[4 * s : 4 * e] for s, e in zip(starts[own], ends[own], strict=True)]})
+                    yield pd.DataFrame({"doc_id": doc_ids[own], "has_id": has_id[own], "start": row.base + starts[own], "ids": [data[4 * s : 4 * e] for s, e in zip(starts[own], ends[own], strict=True)]})
 
     shards = spark.read.schema(SHARD).parquet(path)
     # One row for each shard passes through the window and is sent out: 16 bytes for about four million tokens.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
-    return shards.join(F.broadcast(bases), "shard").mapInPandas(run, "doc_id long, start long, ids binary")
+    found = shards.join(F.broadcast(bases), "shard").mapInPandas(run, "doc_id long, has_id boolean, start long, ids binary")
+    return found.select(F.when(F.col("has_id"), F.col("doc_id")).alias("doc_id"), "start", "ids")

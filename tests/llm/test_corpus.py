@@ -110,6 +110,13 @@ def test_vectors_of_every_length_are_linked(spark):
     assert [(r.n_links, r.component_id) for r in sorted(found)] == [(1, 0), (1, 0), (0, 2), (1, 3), (1, 3), (1, 5), (1, 5), (0, 7), (0, 8)]
 
 
+def test_vectors_without_an_id_stand_alone(spark):
+    large = (1 << 60) + 1
+    rows = spark.createDataFrame([(None, [1.0, 2.0]), (large, [1.0, 2.0]), (large + 1, [1.0, 2.0]), (None, None)], "vec_id long, embedding array<double>").coalesce(1)
+    found = sorted(map(tuple, embedding_duplicates.embedding_duplicates(rows).collect()), key=str)
+    assert found == [(large, 1, large, True), (large + 1, 1, large, False), (None, 0, None, True), (None, 0, None, True)]
+
+
 def test_vector_links_are_met_though_the_sample_has_few(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "MOST_SAMPLED", 200)
     draw = np.random.default_rng(8)

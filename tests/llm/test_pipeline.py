@@ -54,3 +54,11 @@ def test_a_document_without_an_id_is_dropped_only_for_a_kept_copy(spark, documen
     docs = documents([(None, one), (5, one), (None, other), (None, other), (6, third)])
     kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
     assert {(r.doc_id, r.text) for r in kept} == {(5, one), (None, other), (6, third)} and len(kept) == 3
+
+
+def test_columns_named_like_those_of_a_stage_are_kept(spark, documents):
+    docs = documents([(1, prose(11)), (1, prose(12)), (2, prose(11))]).selectExpr("*", "99 as row_id", "98 as _place", "97 as found", "96 as kept")
+    for stage in (corpus_pipeline.one_of_each, corpus_pipeline.without_repeats, corpus_pipeline.with_language):
+        rows = stage(spark, docs, "")
+        assert rows.columns == docs.columns
+        assert {(r.row_id, r["_place"], r.found, r.kept) for r in rows.collect()} == {(99, 98, 97, 96)}

@@ -94,6 +94,27 @@ def test_packing_keeps_every_token_without_gaps(spark):
         assert [at for at, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+def test_documents_without_an_id_leave_large_ids_alone(spark, tmp_path):
+    large = (1 << 60) + 1
+    rows = spark.createDataFrame([(None, "one two"), (large, "three"), (None, None), (5, "four"), (5, "four")], "doc_id long, text string").coalesce(1)
+    end = lambda name, texts: [[*ids, 2] for ids in expected(name, texts)]
+    pieces = packing.pack(rows, file("word_bpe_49k.json"), end_id=2).collect()
+    found = sorted(((p.doc_id or 0, np.frombuffer(p.ids, "<u4").tolist()) for p in pieces), key=str)
+    assert found == sorted(zip([0, large, 0, 5, 5], end("word_bpe_49k.json", ["one two", "three", None, "four", "four"]), strict=True), key=str)
+    wavelet.write_token_files(rows, str(tmp_path / "files"), file("byte_bpe_50k.json"), end_id=2)
+    files = wavelet.read_token_files(spark, str(tmp_path / "files")).orderBy("start").collect()
+    assert [r.doc_id for r in files] == [5, 5, large, None, None]
+    ids = [np.frombuffer(r.ids, "<u4").tolist() for r in files]
+    assert ids[:3] == end("byte_bpe_50k.json", ["four", "four", "three"]) and sorted(ids[3:]) == sorted(end("byte_bpe_50k.json", ["one two", None]))
+
+
+def test_no_documents_give_no_tokens(spark, tmp_path):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert packing.pack(none, file("word_bpe_49k.json")).count() == 0
+    wavelet.write_token_files(none, str(tmp_path / "files"), file("byte_bpe_50k.json"), end_id=2)
+    assert wavelet.read_token_files(spark, str(tmp_path / "files")).count() == 0
+
+
 def test_fullest_sequence_closes_first():
     open_ones = packing.OpenSequences(10, 2)
     assert [open_ones.place(n) for n in (7, 5, 3, 6, 4, 8, 5)] == [(0, 0), (1, 0), (0, 7), (2, 0), (2, 6), (3, 0), (1, 5)]

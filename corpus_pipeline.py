@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import language, near_duplicates, packing, repeats, toxicity
 from starloom.llm.queries import TOXIC_FROM, tokenizer
-from starloom.llm.rows import with_row_ids
+from starloom.llm.rows import free_name, with_row_ids
 from starloom.session import new_work_dir
 
 #: Documents that share so many of a hundred shingles are near copies.
@@ -21,8 +21,9 @@ NEAR_COPY_PERCENT = 80
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a letter, and those for which no language holds half of the belief."""
     model = language.fit_languages(docs)
-    found = language.identify(model, F.col("text"))
-    return docs.withColumn("_found", found).filter((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= 0.5)).select(docs.columns)
+    found = free_name(docs, "found")
+    sure = (F.col(f"{found}.lang") != language.UNKNOWN) & (F.col(f"{found}.score") >= 0.5)
+    return docs.withColumn(found, language.identify(model, F.col("text"))).filter(sure).select(docs.columns)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,19 +34,21 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the first document of each group of near copies, and one of several equal rows."""
-    rows = with_row_ids(docs, distinct=True)
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), least_percent=NEAR_COPY_PERCENT)
-    kept = groups.filter("kept").select(F.col("doc_id").alias("row_id"))
-    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
+    row_id = free_name(docs, "row_id")
+    rows = with_row_ids(docs, row_id, distinct=True)
+    groups = near_duplicates.near_duplicates(rows.select(F.col(row_id).alias("doc_id"), "text"), least_percent=NEAR_COPY_PERCENT)
+    kept = groups.filter("kept").select(F.col("doc_id").alias(row_id))
+    return rows.join(kept, row_id, "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has; bytes of a cut character go too."""
-    rows = with_row_ids(docs)
-    cut = repeats.cut_repeats(rows.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_id"), F.try_validate_utf8("kept").alias("_whole"), "kept")
+    row_id = free_name(docs, "row_id")
+    rows = with_row_ids(docs, row_id)
+    cut = repeats.cut_repeats(rows.select(F.col(row_id).alias("doc_id"), "text")).select(F.col("doc_id").alias(row_id), F.try_validate_utf8("kept").alias("_whole"), "kept")
     text = F.coalesce("_whole", F.regexp_replace(F.make_valid_utf8("kept"), "�", ""))
-    new = cut.select("row_id", text.alias("text"))
-    return rows.drop("text", "n_chars").join(new, "row_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    new = cut.select(row_id, text.alias("text"))
+    return rows.drop("text", "n_chars").join(new, row_id).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

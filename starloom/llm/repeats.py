@@ -5,20 +5,19 @@ of its 24-byte substring with the smallest hash. Equal strings have equal anchor
 at equal places, so only suffixes that start at an anchor which occurs more than
 once are compared.
 
-Suffixes with the same anchor are sorted, and the common prefixes of neighbours
-span a tree of intervals. An interval of depth p holds all suffixes that share p
-bytes. If members also share the 100 - p bytes before the anchor, they are
-occurrences of one repeat. If those bytes differ, the interval splits. So each
-repeat comes out with all its occurrences, and all but the first are marked.
-
-Most repeats lie within longer ones. There, all the bytes that an anchor's passages
-take up equal those of an earlier occurrence, which a hash tells; only occurrences
-that differ from all earlier ones are sorted and compared byte by byte.
+Suffixes with the same anchor are sorted, and a stack scan over the common prefixes
+of neighbours finds the intervals that share a prefix. The members of an interval are
+then told apart by the bytes before the anchor, in the same way: where those differ,
+a repeat ends on the left. So each repeat comes out with all its occurrences.
+
+Suffixes with equal surroundings, which most repeats consist of, go into the sort as
+one; a hash finds them. All but the first are occurrences of all its repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -87,92 +86,173 @@ def _shared(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
     return np.minimum(np.where(differs.any(1), differs.argmax(1), a.shape[1]), most)
 
 
-def covered(group: np.ndarray, before: np.ndarray, n_before: np.ndarray, after: np.ndarray, n_after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far the passages that an occurrence shares with an earlier one reach around its anchor.
+def intervals(common: Iterable[int], least: int) -> Iterator[tuple[int, int, int]]:
+    """The tree of common prefixes of sorted rows, by a stack scan: depth, first row, and the row after the last.
 
-    Rows are occurrences in text order; ``group`` numbers their anchors.
-    ``before`` has the bytes before the anchor, nearest first. Returns the bytes
-    before and after the anchor's start; both are 0 without a shared passage.
+    ``common`` has what each row shares with the next one. An interval has all rows
+    that share ``depth`` values, at least ``least``; inner intervals come first.
     """
-    left, right = np.zeros(len(group), np.int64), np.zeros(len(group), np.int64)
-    sizes = np.bincount(group)
-    firsts = np.flatnonzero(sizes[group] == 2)
-    one, other = firsts[np.argsort(group[firsts], kind="stable")].reshape(-1, 2).T
-    back = _shared(before[one], before[other], np.minimum(n_before[one], n_before[other]))
-    on = _shared(after[one], after[other], np.minimum(n_after[one], n_after[other]))
-    whole = back + on >= PASSAGE
-    left[other[whole]], right[other[whole]] = back[whole], on[whole]
-
-    rows = np.flatnonzero(sizes[group] > 2)
-    if len(rows):
-        suffix = np.ascontiguousarray(after[rows]).view(f"S{PASSAGE}").ravel()
-        rows = rows[np.lexsort((n_after[rows], suffix, group[rows]))]
-        common = np.where(group[rows[1:]] == group[rows[:-1]], _shared(after[rows[1:]], after[rows[:-1]], np.minimum(n_after[rows[1:]], n_after[rows[:-1]])), 0)
-        common = np.concatenate([[0], common, [0]])
-        lefts = np.cumsum(_BYTE_VALUES[before[rows]] * _powers(_BASE, BEFORE), axis=1, dtype=np.uint64)
-        for depth in range(PASSAGE, ANCHOR - 1, -1):
-            need = PASSAGE - depth
-            live = np.flatnonzero((np.maximum(common[:-1], common[1:]) >= depth) & (n_before[rows] >= need))
-            if not len(live):
-                continue
-            interval = np.cumsum(common[:-1] < depth)[live].astype(np.uint64)
-            key = mix(interval * np.uint64(_BASE) + (lefts[live, need - 1] if need else np.uint64(0)))
-            order = np.lexsort((rows[live], key))
-            again = order[1:][key[order[1:]] == key[order[:-1]]]
-            at = rows[live[again]]
-            left[at] = need
-            right[at] = np.maximum(right[at], depth)
-    return left, right
+    growing: list[tuple[int, int]] = []
+    for end, shared in enumerate(chain(common, [-1]), 1):
+        start = end - 1
+        while growing and growing[-1][0] > shared:
+            depth, start = growing.pop()
+            yield depth, start, end
+        if shared >= least and (not growing or growing[-1][0] < shared):
+            growing.append((shared, start))
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """``doc_id, start, end``: bytes covered by passages that start earlier, in an earlier text or the same. Spans overlap."""
+def maximal_repeats(group: np.ndarray, before: np.ndarray, n_before: np.ndarray, after: np.ndarray, n_after: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
+    """The passages that occurrences of an anchor share: bytes before and after its start, and all rows that have them.
+
+    ``group`` numbers the rows' anchors; ``before`` has the bytes before the anchor,
+    nearest first. No passage can grow on either side without losing a row, within
+    the bytes that are given.
+    """
+    suffix = np.ascontiguousarray(after).view(f"S{PASSAGE}").ravel()
+    rows = np.lexsort((n_after, suffix, group))
+    one, other = rows[:-1], rows[1:]
+    common = np.where(group[one] == group[other], _shared(after[one], after[other], np.minimum(n_after[one], n_after[other])), 0).tolist()
+    # The bytes before an anchor as one number, with their count in the last byte: sorted like the bytes.
+    data, sizes = np.ascontiguousarray(before[rows]).tobytes(), n_before[rows].tolist()
+    lefts = [int.from_bytes(data[i * BEFORE : (i + 1) * BEFORE]) << 8 | n for i, n in enumerate(sizes)]
+    names = rows.tolist()
+    for depth, start, end in intervals(common, ANCHOR):
+        need = PASSAGE - depth
+        members = [i for i in range(start, end) if sizes[i] >= need]
+        if len(members) < 2:
+            continue
+        # Rows of one branch share more than ``depth`` bytes.
+        branch = dict(zip(range(start, end), accumulate((c == depth for c in common[start : end - 1]), initial=0), strict=True))
+        members.sort(key=lefts.__getitem__)
+        pairs = list(pairwise(members))
+        extended = [min(BEFORE - (((lefts[i] ^ lefts[j]) >> 8).bit_length() + 7) // 8, sizes[i], sizes[j]) for i, j in pairs]
+        changes = list(accumulate((branch[i] != branch[j] for i, j in pairs), initial=0))
+        # Each interval ends where the bytes further left differ. With one branch only, the passage could grow to the right.
+        for left, first, last in intervals(extended, need):
+            if changes[last - 1] > changes[first]:
+                yield left, depth, [names[i] for i in members[first:last]]
+
+
+def _sides(rows: pd.DataFrame, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What ``maximal_repeats`` takes, from rows of whole groups with ``before`` and ``after`` as bytes."""
+    sides = [np.repeat(np.arange(len(starts) - 1), np.diff(starts))]
+    for name, size, step in (("before", BEFORE, -1), ("after", PASSAGE, 1)):
+        own = rows[name].tolist()
+        sides += [np.frombuffer(b"".join(x[::step].ljust(size, b"\0") for x in own), np.uint8).reshape(-1, size), np.fromiter(map(len, own), np.int64, len(own))]
+    return tuple(sides)
+
+
+# One number for an anchor's place and both reaches keeps the large shuffle of all places small.
+_AT = "if(at < 0, ~at, at)"
+_PLACE_OF = f"shiftright({_AT}, 16)"
+_START = f"{_PLACE_OF} - (shiftright({_AT}, 8) & 255)"
+_END = f"{_PLACE_OF} + ({_AT} & 255)"
+
+
+def _places(documents: DataFrame) -> DataFrame:
+    """``anchor, context, doc_id, at`` of all anchors. Equal contexts mean equal surroundings.
+
+    ``at`` is inverted if the same task has met equal surroundings in an earlier
+    place. Such a row needs no comparison and gets an anchor of its own, so a
+    passage that a large share of all texts have doesn't fill one partition.
+    """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.sort_values("doc_id")
             texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
             for a, b in slices(texts):
                 text, at, own, before, after, around = anchors([t.encode() for t in texts[a:b]])
-                # One number for the place and both reaches keeps this large shuffle small.
-                yield pd.DataFrame({"anchor": own, "context": around, "doc_id": ids[a:b][text], "at": at << 16 | before << 8 | after})
+                doc_id, place = ids[a:b][text], at << 16 | before << 8 | after
+                order = np.lexsort((at, text, around))
+                again = order[1:][around[order[1:]] == around[order[:-1]]]
+                own[again] = mix(mix(doc_id[again].astype(np.uint64)) + place[again].astype(np.uint64)).astype(np.int64)
+                place[again] = ~place[again]
+                yield pd.DataFrame({"anchor": own, "context": around, "doc_id": doc_id, "at": place})
+
+    texts = documents.select("doc_id", "text").filter(F.octet_length("text") >= PASSAGE)
+    return texts.mapInPandas(find, "anchor long, context long, doc_id long, at long")
+
+
+def _compared(documents: DataFrame, seen: DataFrame) -> DataFrame:
+    """The suffixes to sort: the first place of each context whose anchor has others, with the bytes around it."""
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, own, at in zip(batch["doc_id"], batch["text"], batch["anchor"], batch["at"], strict=True):
+            for doc_id, text, own, around, at in zip(batch["doc_id"], batch["text"], batch["anchor"], batch["context"], batch["at"], strict=True):
                 if at is not None:
                     data, places = text.encode(), (at >> 16).tolist()
                     yield pd.DataFrame({
-                        "anchor": own, "doc_id": doc_id, "at": places,
+                        "anchor": own, "context": around, "doc_id": doc_id, "at": places,
                         "before": [data[i - n : i] for i, n in zip(places, (at >> 8 & 255).tolist(), strict=True)],
                         "after": [data[i : i + n] for i, n in zip(places, (at & 255).tolist(), strict=True)]})
 
-    def compare(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-        group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        sides = []
-        for name, size in (("before", BEFORE), ("after", PASSAGE)):
-            own = rows[name].tolist()
-            cut = [x[::-1].ljust(size, b"\0") for x in own] if name == "before" else [x.ljust(size, b"\0") for x in own]
-            sides += [np.frombuffer(b"".join(cut), np.uint8).reshape(-1, size), np.fromiter(map(len, own), np.int64, len(own))]
-        left, right = covered(group, *sides)
-        hit, at = right > 0, rows["at"].to_numpy()
-        return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[hit], "start": (at - left)[hit], "end": (at + right)[hit]})
-
-    texts = documents.select("doc_id", "text").filter(F.octet_length("text") >= PASSAGE)
-    places = texts.mapInPandas(find, "anchor long, context long, doc_id long, at long").repartition("anchor")
-    # Both windows need the same order, so each partition is sorted once.
-    alike = Window.partitionBy("anchor", "context").orderBy("doc_id", "at")
     of_anchor = Window.partitionBy("anchor").orderBy("context", "doc_id", "at")
-    seen = places.withColumn("earlier", F.lag("at").over(alike))
-    place, before, after = F.shiftright("at", 16), F.shiftright("at", 8).bitwiseAND(F.lit(255)), F.col("at").bitwiseAND(F.lit(255))
-    whole = seen.filter("earlier is not null").select("doc_id", (place - before).alias("start"), (place + after).alias("end"))
-    others = seen.filter("earlier is null").select("*", F.lag("at").over(of_anchor).alias("last"), F.lead("at").over(of_anchor).alias("next"))
-    shared = others.filter("last is not null or next is not null")
-    found = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("found"))
+    firsts = seen.filter("not again").select("*", F.lag("at").over(of_anchor).alias("last"), F.lead("at").over(of_anchor).alias("next"))
+    shared = firsts.filter("last is not null or next is not null")
+    found = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "context", "at")).alias("found"))
     # An outer join, like the one in cut_repeats, so that both read one shuffle of the texts.
     joined = documents.select("doc_id", "text").join(found, "doc_id", "left").select(
-        "doc_id", F.when(F.col("found").isNotNull(), F.col("text")).alias("text"), "found.anchor", "found.at")
-    around = joined.mapInPandas(surround, "anchor long, doc_id long, at long, before binary, after binary")
-    return whole.union(map_groups(around, ["anchor"], compare, "doc_id long, start long, end long", order=("doc_id", "at")))
+        "doc_id", F.when(F.col("found").isNotNull(), F.col("text")).alias("text"), "found.anchor", "found.context", "found.at")
+    return joined.mapInPandas(surround, "anchor long, context long, doc_id long, at long, before binary, after binary")
+
+
+def _seen(places: DataFrame) -> DataFrame:
+    """Adds ``again``: whether an earlier place has the same context."""
+    # The window over anchors needs the same order, so each partition is sorted once.
+    alike = Window.partitionBy("anchor", "context").orderBy("doc_id", "at")
+    return places.repartition("anchor").withColumn("again", (F.col("at") < 0) | F.lag("at").over(alike).isNotNull())
+
+
+def repeat_groups(documents: DataFrame) -> DataFrame:
+    """``first_doc_id, first_start, doc_id, start, end``: every occurrence of every repeat, the first one included.
+
+    A repeat is named by its first occurrence and its length. It has at least 100
+    bytes and can't grow on either side without losing an occurrence, or else it
+    reaches as far as the 100-byte passages with its anchor do; longer repeats come
+    as several that overlap. Each repeated 100-byte string lies in a repeat that
+    has just as many occurrences. Each row needs a ``doc_id`` of its own.
+    """
+
+    def compare(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        sides, out = _sides(rows, starts), [np.zeros((0, 4), np.int64)]
+        for left, right, members in maximal_repeats(*sides):
+            out.append(np.array([(min(members), i, left, right) for i in members]))
+        first, member, left, right = np.concatenate(out).T
+        ids, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy()
+        return pd.DataFrame({
+            "first_doc_id": ids[first], "first_start": at[first] - left, "context": rows["context"].to_numpy()[member],
+            "left": left, "right": right, "whole": (left == sides[2][member]) & (right == sides[4][member])})
+
+    places = _places(documents).checkpoint()
+    shared = map_groups(_compared(documents, _seen(places)), ["anchor"], compare, "first_doc_id long, first_start long, context long, left long, right long, whole boolean", order=("doc_id", "at")).checkpoint()
+    # Copies with all their surroundings are a repeat too, unless one that was compared says the same.
+    place = F.expr(_PLACE_OF)
+    copies = places.groupBy("context").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", place.alias("place"), F.expr(_START).alias("start"), F.expr(_END).alias("end"))).alias("f")).filter("n > 1")
+    alone = copies.join(shared.filter("whole").select("context"), "context", "left_anti").select(
+        F.col("f.doc_id").alias("first_doc_id"), F.col("f.start").alias("first_start"), "context", (F.col("f.place") - F.col("f.start")).alias("left"), (F.col("f.end") - F.col("f.place")).alias("right"))
+    members = places.select("context", "doc_id", place.alias("place"))
+    found = shared.drop("whole").union(alone).join(members, "context")
+    return found.select("first_doc_id", "first_start", "doc_id", (F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end")).distinct()
+
+
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """``doc_id, start, end``: bytes covered by passages that start earlier, in an earlier text or the same. Spans overlap."""
+
+    def compare(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        left, right = [0] * len(rows), [0] * len(rows)
+        for before, after, members in maximal_repeats(*_sides(rows, starts)):
+            first = min(members)
+            for i in members:
+                if i != first:
+                    left[i], right[i] = max(left[i], before), max(right[i], after)
+        hit, at = np.flatnonzero(right), rows["at"].to_numpy()
+        return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[hit], "start": (at - left)[hit], "end": (at + right)[hit]})
+
+    seen = _seen(_places(documents))
+    copies = seen.filter("again").select("doc_id", F.expr(_START).alias("start"), F.expr(_END).alias("end"))
+    return copies.union(map_groups(_compared(documents, seen), ["anchor"], compare, "doc_id long, start long, end long", order=("doc_id", "at")))
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:

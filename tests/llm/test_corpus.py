@@ -73,12 +73,16 @@ def without_earlier(texts: dict[int, str | None]) -> dict[int, bytes]:
     return out
 
 
-def test_repeats_equal_brute_force(spark):
-    draw = random.Random(1)
+def texts_with_repeats(seed: int) -> dict[int, str | None]:
+    draw = random.Random(seed)
     passages = ["".join(draw.choice("abcdé ") for _ in range(n)) for n in (85, 99, 100, 101, 150, 230, 700)]
     part = lambda: draw.choice([draw.choice(passages), draw.choice(passages)[draw.randrange(60) :], "".join(draw.choice("abcdefgh") for _ in range(draw.randrange(90)))])
     texts = {i: "".join(part() for _ in range(draw.randrange(6))) for i in range(120)}
-    texts |= {300: None, 301: "", 302: "a" * 3000, 303: "a" * 99, 304: "ab" * 300, 305: "a" * 100, 306: "\0" * 150 + "b", 307: "\0" * 120}
+    return texts | {300: None, 301: "", 302: "a" * 3000, 303: "a" * 99, 304: "ab" * 300, 305: "a" * 100, 306: "\0" * 150 + "b", 307: "\0" * 120}
+
+
+def test_repeats_equal_brute_force(spark):
+    texts = texts_with_repeats(1)
     rows = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, start int").repartition(4)
     found = {r.doc_id: r for r in repeats.cut_repeats(rows).collect()}
     assert {i: bytes(r.kept) for i, r in found.items()} == without_earlier(texts)
@@ -86,6 +90,32 @@ def test_repeats_equal_brute_force(spark):
         assert row.n_bytes == len((texts[i] or "").encode()) == len(row.kept) + sum(s.end - s.start for s in row.spans)
 
 
+def test_repeat_groups_have_all_occurrences(spark):
+    texts = {i: (t or "").encode() for i, t in texts_with_repeats(2).items()}
+    places: dict[bytes, set] = {}
+    for i, data in texts.items():
+        for a in range(len(data) - 99):
+            places.setdefault(data[a : a + 100], set()).add((i, a))
+    groups: dict[tuple, set] = {}
+    for r in repeats.repeat_groups(spark.createDataFrame([(i, t.decode()) for i, t in texts.items()], "doc_id long, text string").repartition(4)).collect():
+        groups.setdefault((r.first_doc_id, r.first_start, r.end - r.start), set()).add((r.doc_id, r.start))
+    told = set()
+    for (doc_id, start, size), members in groups.items():
+        assert size >= 100 and min(members) == (doc_id, start) and len({texts[i][a : a + size] for i, a in members}) == 1
+        for k in range(size - 99):
+            passage = texts[doc_id][start + k : start + k + 100]
+            own = {(i, a + k) for i, a in members}
+            assert own <= places[passage]
+            if own == places[passage]:
+                told.add(passage)
+    assert told == {passage for passage, own in places.items() if len(own) > 1}
+
+
+def test_stack_scan_finds_each_interval_once():
+    assert list(repeats.intervals([3, 5, 5, 2, 0, 4], 2)) == [(5, 1, 4), (3, 0, 4), (2, 0, 5), (4, 5, 7)]
+    assert list(repeats.intervals([], 0)) == []
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(12, 8))

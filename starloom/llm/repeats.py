@@ -180,13 +180,17 @@ def _compared(documents: DataFrame, seen: DataFrame) -> DataFrame:
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, own, around, at in zip(batch["doc_id"], batch["text"], batch["anchor"], batch["context"], batch["at"], strict=True):
-                if at is not None:
-                    data, places = text.encode(), (at >> 16).tolist()
-                    yield pd.DataFrame({
-                        "anchor": own, "context": around, "doc_id": doc_id, "at": places,
-                        "before": [data[i - n : i] for i, n in zip(places, (at >> 8 & 255).tolist(), strict=True)],
-                        "after": [data[i : i + n] for i, n in zip(places, (at & 255).tolist(), strict=True)]})
+            found = batch[batch["at"].notna()]
+            sizes = found["at"].map(len).astype(int)
+            # Many texts' places at a time, as a frame for each text would cost more than the work itself.
+            for _, part in found.groupby(sizes.cumsum() // 50_000):
+                own, around, at = (np.concatenate(part[name].tolist()) for name in ("anchor", "context", "at"))
+                texts = np.repeat(np.array([t.encode() for t in part["text"]], object), sizes[part.index])
+                places = (at >> 16).tolist()
+                yield pd.DataFrame({
+                    "anchor": own, "context": around, "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes[part.index]), "at": places,
+                    "before": [t[i - n : i] for t, i, n in zip(texts, places, (at >> 8 & 255).tolist(), strict=True)],
+                    "after": [t[i : i + n] for t, i, n in zip(texts, places, (at & 255).tolist(), strict=True)]})
 
     of_anchor = Window.partitionBy("anchor").orderBy("context", "doc_id", "at")
     firsts = seen.filter("not again").select("*", F.lag("at").over(of_anchor).alias("last"), F.lead("at").over(of_anchor).alias("next"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import analysis
+from starloom.operators import text_index
 from starloom.operators.text_index import query_words, rank_documents, write_ranked_index
 from starloom.plans.exports import export_analysis_tables, export_table
 from starloom.sources import sinks
@@ -79,3 +80,15 @@ def test_ranked_search_equals_a_plain_bm25(spark, tmp_path):
     found = rank_documents(spark, write_ranked_index(docs, str(tmp_path)), query_words(lines)).collect()
     assert {k: v[0] for k, v in expected.items()} == {(r.query_id, r["rank"]): r.doc_id for r in found}
     assert all(abs(expected[r.query_id, r["rank"]][1] - r.score) < 2e-6 for r in found)
+
+
+def test_ranked_search_in_groups_of_documents(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i, "red blue" if i % 2 else "red") for i in range(40)], "doc_id long, text string")
+    lines = spark.createDataFrame([(1, "red"), (2, "blue red"), (3, "red blue")], "query_id long, line string")
+    index = write_ranked_index(docs, str(tmp_path))
+    search = lambda: sorted(map(tuple, rank_documents(spark, index, query_words(lines), k=5).collect()))
+    together = search()
+    monkeypatch.setattr(text_index, "DOCUMENTS_PER_GROUP", 7)
+    assert search() == together
+    # Equal scores go by smaller id, and queries with the same words have the same answer.
+    assert [r[2] for r in together] == [0, 2, 4, 6, 8] + [1, 3, 5, 7, 9] * 2

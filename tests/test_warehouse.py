@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starloom.plans.sales_warehouse import REFERENCES, UNIQUE_KEYS, integrity_checks, load_core_keymap_history
 from starloom.sources.feeds import OFFLINE, ONLINE
 from starloom.streaming.warehouse_stream import run_warehouse_load
+from starloom.warehouse import core
 from starloom.warehouse.pipeline import StepFailed, Warehouse, _in_months
-from starloom.warehouse.staging import new_staged_rows
+from starloom.warehouse.staging import new_staged_rows, prepare_batch_rows
 
 BASE = {
     "date": "2022-01-03", "day": "3", "month": "1", "quarter": "1", "year": "2022", "day_of_week": "Monday",
@@ -309,3 +310,20 @@ def test_key_map_history_equals_maps_made_file_by_file(spark, tmp_path):
         entries |= new
         expected |= {(name, feed, int(i), store, ids[store.upper()]) for (feed, i), store in entries.items()}
     assert {(r.batch, r.source_system[3:5], r.store_src_id, r.store_name, r.store_id) for r in found} == expected and len(found) == len(expected)
+
+
+def test_item_versions_read_the_sales_once(spark):
+    files = ["offline_20220103.csv", "offline_20220110.csv"]
+    feed = feed_rows(spark, OFFLINE, [{"feed_file": f, "state_bottle_retail": f"{15 + i}.00"} for i, f in enumerate(files)])
+    read = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        read.add(1)
+        return value
+
+    sales = core.sales_rows({"offline": prepare_batch_rows(feed, OFFLINE)}).withColumn(
+        "item_id", F.udf(count, "string").asNondeterministic()("item_id"))
+    members = [core.seeded(spark, entity, None) for entity in ("items", "categories", "vendors")]
+    new, closes = core.load_items(members[0], sales, *members[1:])
+    assert sorted((str(r.state_bottle_retail), r.ta_is_active) for r in new.collect()) == [("15.00", "N"), ("16.00", "Y")]
+    assert closes.count() == 0 and read.value == 2

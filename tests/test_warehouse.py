@@ -327,3 +327,10 @@ def test_item_versions_read_the_sales_once(spark):
     new, closes = core.load_items(members[0], sales, *members[1:])
     assert sorted((str(r.state_bottle_retail), r.ta_is_active) for r in new.collect()) == [("15.00", "N"), ("16.00", "Y")]
     assert closes.count() == 0 and read.value == 2
+
+
+def test_staging_does_not_deal_out_whole_rows_again_to_find_repeats(spark):
+    feed = feed_rows(spark, OFFLINE, [{"feed_file": f} for f in ("offline_20220103.csv", "offline_20220110.csv")])
+    new = new_staged_rows(None, feed, OFFLINE)
+    assert [r.batch for r in new.collect()] == ["offline_20220103.csv"]
+    assert "REPARTITION_BY_COL" not in new._jdf.queryExecution().executedPlan().toString()

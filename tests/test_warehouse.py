@@ -334,3 +334,13 @@ def test_staging_does_not_deal_out_whole_rows_again_to_find_repeats(spark):
     new = new_staged_rows(None, feed, OFFLINE)
     assert [r.batch for r in new.collect()] == ["offline_20220103.csv"]
     assert "REPARTITION_BY_COL" not in new._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_load_of_each_value_is_found_without_sorting_the_sales(spark):
+    files = ["offline_20220110.csv", "offline_20220103.csv"]
+    feed = feed_rows(spark, OFFLINE, [{"feed_file": f, "promo_name": n} for f, n in zip(files, ("A", "B"))])
+    rows, loads = core.number_loads(core.sales_rows({"offline": prepare_batch_rows(feed, OFFLINE)}))
+    assert [name for _, name in loads] == files[::-1]
+    found = core._combinations(rows.select("address", *core.LOAD))
+    assert [tuple(r) for r in found.collect()] == [("100 MAIN ST", dt.date(2022, 1, 3), 0)]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()

@@ -344,3 +344,10 @@ def test_first_load_of_each_value_is_found_without_sorting_the_sales(spark):
     found = core._combinations(rows.select("address", *core.LOAD))
     assert [tuple(r) for r in found.collect()] == [("100 MAIN ST", dt.date(2022, 1, 3), 0)]
     assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_whose_values_occur_once_are_staged_where_they_are_read(spark):
+    feed = feed_rows(spark, OFFLINE, [{"feed_file": "offline_20220103.csv", "bottles_sold": str(i)} for i in (1, 2, 2)])
+    new = new_staged_rows(None, feed, OFFLINE)
+    assert sorted(r.bottles_sold for r in new.collect()) == ["1", "2"]
+    assert "LeftAnti, BuildRight" in new._jdf.queryExecution().executedPlan().toString()

@@ -351,3 +351,12 @@ def test_rows_whose_values_occur_once_are_staged_where_they_are_read(spark):
     new = new_staged_rows(None, feed, OFFLINE)
     assert sorted(r.bottles_sold for r in new.collect()) == ["1", "2"]
     assert "LeftAnti, BuildRight" in new._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sales_are_not_dealt_out_to_find_the_keys_of_small_tables(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path)).store
+    dates = store.write("core/dates", core.seeded(spark, "dates", None))
+    feed = feed_rows(spark, OFFLINE, [{"feed_file": "offline_20220103.csv"}])
+    found = core._lookup(feed.withColumn("_d", F.to_date("date")), core.seeded(spark, "dates", dates), {"_d": "date_dt"}, "date_id", "date_id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert [r.date_id for r in found.collect()] == [-1] and "SortMergeJoin" not in plan

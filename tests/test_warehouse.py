@@ -353,6 +353,17 @@ def test_rows_whose_values_occur_once_are_staged_where_they_are_read(spark):
     assert "LeftAnti, BuildRight" in new._jdf.queryExecution().executedPlan().toString()
 
 
+def test_item_values_of_one_day_are_decided_by_the_remaining_text(spark):
+    name = "offline_20220103.csv"
+    feed = feed_rows(spark, OFFLINE, [
+        {"feed_file": name, "store_id": "2", "state_bottle_cost": "8.00"}, {"feed_file": name, "store_id": "1", "state_bottle_cost": "9.00"},
+        {"feed_file": name, "store_id": "0", "state_bottle_cost": "7.00", "date": "2022-01-02"},
+        {"feed_file": name, "item_id": "8"}, {"feed_file": name, "item_id": "8", "date": None, "state_bottle_cost": "1.00"}])
+    rows, _ = core.number_loads(core.sales_rows({"offline": prepare_batch_rows(feed, OFFLINE)}))
+    new, _ = core.load_items(*[core.seeded(spark, "items", None), rows, core.seeded(spark, "categories", None), core.seeded(spark, "vendors", None)])
+    assert sorted((r.item_src_id, str(r.state_bottle_cost)) for r in new.collect()) == [("777", "9.00"), ("8", "10.00")]
+
+
 def test_sales_are_not_dealt_out_to_find_the_keys_of_small_tables(spark, tmp_path):
     store = Warehouse(spark, str(tmp_path)).store
     dates = store.write("core/dates", core.seeded(spark, "dates", None))
@@ -360,3 +371,16 @@ def test_sales_are_not_dealt_out_to_find_the_keys_of_small_tables(spark, tmp_pat
     found = core._lookup(feed.withColumn("_d", F.to_date("date")), core.seeded(spark, "dates", dates), {"_d": "date_dt"}, "date_id", "date_id")
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert [r.date_id for r in found.collect()] == [-1] and "SortMergeJoin" not in plan
+
+
+def test_item_versions_leave_the_remaining_text_alone_when_it_decides_nothing(spark):
+    feed = feed_rows(spark, OFFLINE, [{"feed_file": "offline_20220103.csv", "store_id": i} for i in ("1", "2")])
+    read = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        read.add(1)
+        return value
+
+    sales = core.sales_rows({"offline": prepare_batch_rows(feed, OFFLINE)}).withColumn("address", F.udf(count, "string")("address"))
+    new, _ = core.load_items(core.seeded(spark, "items", None), sales, core.seeded(spark, "categories", None), core.seeded(spark, "vendors", None))
+    assert new.count() == 1 and read.value == 0

@@ -384,3 +384,19 @@ def test_item_versions_leave_the_remaining_text_alone_when_it_decides_nothing(sp
     sales = core.sales_rows({"offline": prepare_batch_rows(feed, OFFLINE)}).withColumn("address", F.udf(count, "string")("address"))
     new, _ = core.load_items(core.seeded(spark, "items", None), sales, core.seeded(spark, "categories", None), core.seeded(spark, "vendors", None))
     assert new.count() == 1 and read.value == 0
+
+
+def test_entities_with_the_same_columns_read_the_sales_once(spark, tmp_path):
+    feed = feed_rows(spark, OFFLINE, [{"feed_file": "offline_20220103.csv", "address": a} for a in ("100 MAIN ST", "7 ELM ST")])
+    read = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        read.add(1)
+        return value
+
+    rows, _ = core.number_loads(core.sales_rows({"offline": prepare_batch_rows(feed, OFFLINE)}))
+    rows = rows.withColumn("address", F.udf(count, "string").asNondeterministic()("address"))
+    wh, done = Warehouse(spark, str(tmp_path)), {}
+    for step in ("streets", "addresses"):
+        assert [r["n"] for r in wh._core_step(step, rows, done)] == [2]
+    assert read.value == 2

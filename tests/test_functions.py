@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import text as X
+from starloom.functions.dates import try_parse_date
 
 
 ADDRESSES = [
@@ -66,3 +67,9 @@ def test_common_prefix(spark, a, b, prefix):
 def test_find_text(spark, text, needle, pos):
     row = spark.createDataFrame([(text,)], "t string").select(X.find_text(F.col("t"), needle).alias("p")).first()
     assert row.p == text.find(needle)
+
+
+def test_only_dates_in_the_given_form_are_read(spark):
+    texts = [" 2022-01-05 ", "2022-1-5", "2022-01-05T1", "2022", "2022-02-30", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", try_parse_date(F.col("t")).cast("string").alias("d"))
+    assert {r.i: r.d for r in rows.collect() if r.d} == {0: "2022-01-05"}

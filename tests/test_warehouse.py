@@ -400,3 +400,18 @@ def test_entities_with_the_same_columns_read_the_sales_once(spark, tmp_path):
     for step in ("streets", "addresses"):
         assert [r["n"] for r in wh._core_step(step, rows, done)] == [2]
     assert read.value == 2
+
+
+def test_a_file_is_staged_without_dealing_out_the_staged_rows(spark):
+    first, second = "offline_20220103.csv", "offline_20220110.csv"
+    staged = new_staged_rows(None, feed_rows(spark, OFFLINE, [{"feed_file": first, "bottles_sold": str(i)} for i in (1, 2)]), OFFLINE).checkpoint()
+    feed = feed_rows(spark, OFFLINE, [{"feed_file": second, "bottles_sold": i} for i in ("2", "3", "3", "", None)])
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    kept = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        new = new_staged_rows(staged, feed, OFFLINE, single_batch=True)
+        assert sorted((r.bottles_sold for r in new.collect()), key=repr) == ["", "3", None]
+        assert "LeftAnti, BuildRight" in new._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, kept)
